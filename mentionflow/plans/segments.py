@@ -24,7 +24,6 @@ from mentionflow.sources import segments as S
 from mentionflow.sources import zips as Z
 from mentionflow.sources.tables import read_table
 
-SEGMENT_STEP = F.expr(f"INTERVAL {TM.SEGMENT_MINUTES} MINUTES")
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
