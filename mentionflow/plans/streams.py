@@ -466,3 +466,15 @@ APPROX_TRENDING_NAMES_SQL = f"""
 WITH {_STREAM_MENTIONS_SQL}
 SELECT name, n AS est FROM last_hour WHERE n >= 0.0095 * (SELECT sum(n) FROM last_hour)
 """
+
+
+def run_rolling_counter_files(spark: SparkSession, folder: str, work: str | None = None, k: int = 100,
+                              max_files_per_trigger: int | None = None) -> str:
+    """The rolling counter over record-message Parquet files landing in `folder`."""
+    work = _work(spark, "rolling_counter", work)
+    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    msgs = io.stream_folder(spark, folder, schema, max_files_per_trigger)
+    m = M.message_mentions(msgs).withColumnRenamed("timestamp", "ts")
+    q = io.foreach_batch(rolling_counts(m), _publish_rolling(work, k), f"{work}/_checkpoint", output_mode="update")
+    io.run_available(q)
+    return work
