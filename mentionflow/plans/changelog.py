@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mentionflow.functions import codec as C
 from mentionflow.operators import histogram as H
 from mentionflow.operators import ranking as R
+from mentionflow.operators.replay import replay_bounded_board
 from mentionflow.operators.selection import lower_median_distinct
 from mentionflow.session import new_work_dir
 from mentionflow.sources.tables import read_table
@@ -39,6 +40,16 @@ SELECT name, n, CAST(pos AS INTEGER) AS pos FROM (
 """
 
 
+def reference_buffer_board(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """The board the original bounded buffer of `k` ends with, replayed in order.
+
+    Unlike the exact leaderboard, a name that missed the board while it was
+    full may hold a higher current count than names that stayed on it; the
+    replay shows where the two boards part.
+    """
+    return replay_bounded_board(spark, changelog(spark, base), k)
+
+
 def default_cut(log: DataFrame):
     """The lower median of the distinct changelog positions."""
     return lower_median_distinct(log, "seq")
