@@ -7,7 +7,7 @@ folder so a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,89 @@ def record_pairs(topic_lists: DataFrame, topics: str = "topics", keep=()) -> Dat
     return indexed.select(*keep, "name_a", F.explode(later).alias("name_b"))
 
 
+# Largest per-group topic lookup sent whole to every task (rows of group and topic).
+BROADCAST_ROWS = 500_000
+
+
+def top_pairs_per_group(
+    topic_lists: DataFrame,
+    group: str,
+    k: int = 10,
+    levels=(256, 4096),
+    topics: str = "topics",
+) -> DataFrame:
+    """Exact top-`k` co-occurring pairs of each group, without all pairs.
+
+    `topic_lists` holds (group, topics) rows with sorted distinct topics. A
+    pair's count n(a, b), the rows holding both, is at most the smaller of
+    df(a) and df(b), the rows of the group holding each topic. For a group
+    and a level M, let T be the df of its (M+1)-th most frequent topic
+    and H its topics with df > T (at most M). A pair with a topic outside H
+    has n <= T. So when at least `k` pairs inside H have n > T, the group's
+    top `k` lie inside H and are found by pairing only H's topics of every
+    row. Groups that fail at every level are paired in full, which keeps the
+    result exact. Rows of n topics thus yield pairs of at most M of them.
+
+    Returns (group, name_a, name_b, n, pos), name_a < name_b, ordered by n
+    descending, then name_a, name_b; pos = 1..k.
+    """
+    spark = topic_lists.sparkSession
+    rows = topic_lists.select(group, topics).withColumn("_rid", F.monotonically_increasing_id())
+    mentions = rows.select("_rid", group, F.explode(topics).alias("topic"))
+    df = mentions.groupBy(group, "topic").agg(F.count(F.lit(1)).alias("_df"))
+    by_df = Window.partitionBy(group).orderBy(F.col("_df").desc(), F.col("topic"))
+    deepest = max(levels) + 1
+    leading = df.withColumn("_r", F.row_number().over(by_df)).where(F.col("_r") <= deepest).checkpoint()
+
+    def rank_pairs(pairs: DataFrame) -> DataFrame:
+        counts = pairs.groupBy(group, "name_a", "name_b").agg(F.count(F.lit(1)).alias("n"))
+        w = Window.partitionBy(group).orderBy(F.col("n").desc(), "name_a", "name_b")
+        return counts.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
+
+    settled = []
+    pending = leading.select(group).distinct()
+    for m in sorted(levels):
+        cut = leading.where(F.col("_r") == m + 1).select(group, F.col("_df").alias("_t"))
+        heavy = (
+            leading.where(F.col("_r") <= m)
+            .join(pending, group, "left_semi")
+            .join(cut, group, "left")
+            .withColumn("_t", F.coalesce("_t", F.lit(0)))
+            .where(F.col("_df") > F.col("_t"))
+        )
+        heavy = heavy.checkpoint()
+        lookup = heavy.select(group, "topic")
+        if heavy.count() <= BROADCAST_ROWS:
+            lookup = F.broadcast(lookup)
+        kept = mentions.join(lookup, [group, "topic"], "left_semi")
+        lists = kept.groupBy("_rid", group).agg(F.array_sort(F.collect_list("topic")).alias("_h"))
+        top = rank_pairs(record_pairs(lists, "_h", keep=[group])).checkpoint()
+        above = (
+            top.join(heavy.select(group, "_t").distinct(), group)
+            .where(F.col("n") > F.col("_t"))
+            .groupBy(group)
+            .agg(F.count(F.lit(1)).alias("_above"))
+        )
+        # A group whose topics all fit under the level (T = 0) is paired in full already.
+        passed = (
+            heavy.select(group, "_t").distinct()
+            .join(above, group, "left")
+            .where((F.col("_t") == 0) | (F.coalesce("_above", F.lit(0)) >= k))
+            .select(group)
+        )
+        settled.append(top.join(passed, group, "left_semi"))
+        pending = pending.join(passed, group, "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
+    else:
+        rest = topic_lists.join(pending, group, "left_semi")
+        settled.append(rank_pairs(record_pairs(rest, topics, keep=[group])))
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out.select(group, "name_a", "name_b", "n", "pos")
+
+
 def star_edges(topic_lists: DataFrame, topics: str = "topics") -> DataFrame:
     """Edges from each row's smallest topic to its other topics.
 

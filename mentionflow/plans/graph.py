@@ -23,14 +23,12 @@ def record_topic_sets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_top_comentions(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """Per day, the ten pairs of names found together in the most records."""
-    pairs = G.record_pairs(record_topic_sets(spark, base), keep=["day"])
-    counts = pairs.groupBy("day", "name_a", "name_b").agg(F.count(F.lit(1)).alias("n"))
-    w_order = ["day"]
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*w_order).orderBy(F.col("n").desc(), "name_a", "name_b")
-    top = counts.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
+    """Per day, the ten pairs of names found together in the most records.
+
+    Pairs are drawn only among each day's most frequent names while that is
+    provably enough for an exact answer; see `top_pairs_per_group`.
+    """
+    top = G.top_pairs_per_group(record_topic_sets(spark, base), "day", k)
     return top.select("day", "name_a", "name_b", "n", F.col("pos").cast("int"))
 
 

@@ -89,3 +89,39 @@ def test_heavy_hitters_report_the_band(spark):
             assert t not in got
     for t, est in got.items():
         assert counts[t] <= est <= counts[t] + 0.001 * total
+
+
+def _brute_top_pairs(rows, k):
+    counts = Counter()
+    for day, topics in rows:
+        for i, a in enumerate(topics):
+            for b in topics[i + 1 :]:
+                counts[(day, a, b)] += 1
+    out = []
+    for day in sorted({d for d, _ in rows}):
+        ranked = sorted(((-n, a, b) for (d, a, b), n in counts.items() if d == day))
+        out += [(day, a, b, -neg, pos) for pos, (neg, a, b) in enumerate(ranked[:k], start=1)]
+    return sorted(out)
+
+
+def test_pruned_top_pairs_match_all_pairs(spark):
+    import random
+
+    from mentionflow.operators.graph import top_pairs_per_group
+
+    rng = random.Random(11)
+    vocab = [f"t{i:02d}" for i in range(60)]
+    weights = [1.0 / (i + 1) for i in range(60)]
+    rows = []
+    for day in range(6):
+        for _ in range(rng.randint(20, 120)):
+            size = rng.randint(0, 12)
+            rows.append((day, sorted(set(rng.choices(vocab, weights, k=size)))))
+    rows += rng.sample(rows, 30)  # repeated rows count again
+    rows.append((6, ["solo"]))  # a day with no pair at all
+    rows += [(7, ["a", "b"]), (7, ["b", "c"])]  # a day with fewer pairs than k
+    df = spark.createDataFrame(rows, "day int, topics array<string>")
+    want = _brute_top_pairs(rows, 5)
+    for levels in [(2,), (3, 8), (256,)]:
+        got = sorted(tuple(r) for r in top_pairs_per_group(df, "day", 5, levels).collect())
+        assert got == want, levels
