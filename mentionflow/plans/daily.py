@@ -95,6 +95,12 @@ def daily_top_topics_nested(spark: SparkSession, base: str, k: int = 10) -> Data
     return nest_top_list(daily_top_topics(spark, base, k))
 
 
+DAILY_TOP_TOPICS_NESTED_SQL = f"""
+SELECT day, list({{'topic': topic, 'n': n}} ORDER BY pos) AS top
+FROM ({DAILY_TOP_TOPICS_SQL}) GROUP BY day
+"""
+
+
 def render_reports(top: DataFrame) -> DataFrame:
     """Each day's top list as `(topic,count)` lines joined by newlines."""
     line = F.concat(F.lit("("), F.col("topic"), F.lit(","), F.col("n").cast("string"), F.lit(")"))
@@ -560,6 +566,24 @@ def parse_record_ids(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+PARSE_RECORD_IDS_SQL = """
+WITH p AS (SELECT gkgrecordid, string_split(gkgrecordid, '-') AS parts FROM gkg_records),
+q AS (
+  SELECT gkgrecordid, parts,
+         coalesce(len(parts) = 2 AND regexp_full_match(parts[1], '[+-]?[0-9]+')
+                  AND regexp_full_match(parts[2], '[+-]?[0-9]+')
+                  AND try_cast(parts[1] AS BIGINT) IS NOT NULL
+                  AND try_cast(parts[2] AS BIGINT) IS NOT NULL, false) AS ok
+  FROM p)
+SELECT gkgrecordid,
+       CASE WHEN ok THEN CAST(parts[1] AS BIGINT) ELSE 0 END AS stamp,
+       CASE WHEN ok THEN CAST(parts[2] AS BIGINT) ELSE 0 END AS serial,
+       CASE WHEN regexp_full_match(substr(gkgrecordid, 1, 12), '[0-9]{12}')
+            THEN try_strptime(substr(gkgrecordid, 1, 12), '%Y%m%d%H%M') END AS segment_start
+FROM q
+"""
+
+
 def preview_records(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first `n` records by record id, for a quick look at a loaded period."""
     recs = records(spark, base).select("gkgrecordid", "date", "source_common_name", "all_names")

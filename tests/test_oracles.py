@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from mentionflow.plans import changelog, daily, feed, graph, segments, streams
+from mentionflow.plans import changelog, daily, feed, graph, messages, segments, streams
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -29,6 +29,12 @@ CASES = [
     (daily, "name_trend_forecast", daily.NAME_TREND_FORECAST_SQL),
     (daily, "late_records", daily.LATE_RECORDS_SQL),
     (daily, "duplicate_records", daily.DUPLICATE_RECORDS_SQL),
+    (daily, "daily_top_topics_nested", daily.DAILY_TOP_TOPICS_NESTED_SQL),
+    (daily, "parse_record_ids", daily.PARSE_RECORD_IDS_SQL),
+    (messages, "updates_from_json", messages.UPDATES_FROM_JSON_SQL),
+    (messages, "invalid_update_messages", messages.INVALID_UPDATE_MESSAGES_SQL),
+    (messages, "apply_increments", messages.APPLY_INCREMENTS_SQL),
+    (messages, "chart_histogram", messages.CHART_HISTOGRAM_SQL),
     (segments, "daily_top_topics_raw", segments.DAILY_TOP_TOPICS_RAW_SQL),
     (segments, "malformed_lines", segments.MALFORMED_LINES_SQL),
     (segments, "segment_quality_report", segments.SEGMENT_QUALITY_REPORT_SQL),
