@@ -68,11 +68,12 @@ def global_positions(df: DataFrame, order: list[Column], pos: str = "pos", parti
     Rows are range-partitioned on the order, each partition counts its rows,
     the (small) table of partition sizes is turned into offsets, and every row
     gets its partition's offset plus its rank inside the partition. No task
-    ever holds more than its own range.
+    ever holds more than its own range. The ranged rows are checkpointed, so
+    the input is computed once and the sizes and ranks see the same split.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
