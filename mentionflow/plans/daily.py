@@ -360,23 +360,28 @@ WHERE pos <= 10
 def daily_volume_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per day: records, records with names, mentions and distinct topics.
 
-    Distinct topics are counted in two steps (distinct (day, topic), then per
-    day) rather than with a distinct aggregate, so no task holds a day's
-    vocabulary.
+    One scan: every record yields its topics plus one marker row (a null
+    topic, never a real one) carrying whether it has names. A first
+    aggregate by (day, topic) counts mentions per topic and records per
+    marker; a second rolls those rows up per day, where the non-null topic
+    groups are the distinct topics. Both aggregates combine map-side, so
+    neither the markers nor a day's vocabulary gather in one task.
     """
-    recs = records(spark, base).where(F.col("date").isNotNull()).withColumn("day", F.to_date("date"))
-    volume = recs.groupBy("day").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count("all_names").alias("named_records"),
-        F.coalesce(F.sum(F.size(N.split_entries("all_names"))), F.lit(0)).cast("bigint").alias("mentions"),
+    recs = records(spark, base).where(F.col("date").isNotNull())
+    rows = recs.select(
+        F.to_date("date").alias("day"),
+        F.col("all_names").isNotNull().cast("long").alias("_named"),
+        F.explode(
+            F.concat(F.coalesce(N.record_topics("all_names"), F.array()), F.array(F.lit(None).cast("string")))
+        ).alias("topic"),
     )
-    distinct = topic_counts_per_day(recs).groupBy("day").agg(F.count(F.lit(1)).alias("distinct_topics"))
-    return volume.join(distinct, "day", "left").select(
-        "day",
-        "records",
-        "named_records",
-        "mentions",
-        F.coalesce("distinct_topics", F.lit(0)).cast("bigint").alias("distinct_topics"),
+    per_topic = rows.groupBy("day", "topic").agg(F.count(F.lit(1)).alias("_n"), F.sum("_named").alias("_named"))
+    marker = F.col("topic").isNull()
+    return per_topic.groupBy("day").agg(
+        F.sum(F.when(marker, F.col("_n"))).cast("bigint").alias("records"),
+        F.sum(F.when(marker, F.col("_named"))).cast("bigint").alias("named_records"),
+        F.coalesce(F.sum(F.when(~marker, F.col("_n"))), F.lit(0)).cast("bigint").alias("mentions"),
+        F.count("topic").cast("bigint").alias("distinct_topics"),
     )
 
 
