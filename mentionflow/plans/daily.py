@@ -495,10 +495,14 @@ def name_trend_forecast(spark: SparkSession, base: str) -> DataFrame:
     hours are aggregated: with i = 0..23, b = (sum(i*y) - 11.5*sum(y)) / 1150
     and a = sum(y)/24 - 11.5*b.
     """
-    hourly = hourly_topic_counts(spark, base)
-    last = hourly.select(F.max("hour_start")).scalar()
+    recs = records(spark, base)
+    # Every record with a date and a name list has at least one mention, so
+    # the last hour is found from the two columns without exploding the lists.
+    last = M.usable_records(recs).select(F.max(F.date_trunc("hour", "date"))).scalar()
     first = last - F.expr("INTERVAL 23 HOURS")
-    recent = hourly.where(F.col("hour_start") >= first).withColumn(
+    m = M.record_mentions(recs.where(F.col("date") >= first))
+    hourly = R.count_by(m.withColumn("hour_start", F.date_trunc("hour", "date")), ["hour_start", "topic"])
+    recent = hourly.withColumn(
         "i", ((F.unix_seconds("hour_start") - F.unix_seconds(first)) / 3600).cast("double")
     )
     sums = recent.groupBy("topic").agg(
