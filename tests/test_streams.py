@@ -27,7 +27,11 @@ def _write_batches(folder, batches):
                 "ts": pa.array([T0 + dt.timedelta(minutes=r[1]) for r in rows], pa.timestamp("us", tz="UTC")),
             }
         )
-        pq.write_table(table, os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table, path)
+        # The file stream takes new files in modification-time order; files
+        # written within one millisecond would tie, so space them a second apart.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def _run_counter(spark, folder, work):
