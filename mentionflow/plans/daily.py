@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionflow.functions import names as N
+from mentionflow.functions import pairs as P
 from mentionflow.functions import times as TM
 from mentionflow.operators import mentions as M
 from mentionflow.operators import ranking as R
@@ -79,20 +80,18 @@ SELECT day, topic, count(*) AS n FROM mentions GROUP BY day, topic
 """
 
 
-def nest_top_list(top: DataFrame, group: str = "day") -> DataFrame:
-    """One row per group with its kept (topic, n) pairs in position order.
+def nest_top_list(top: DataFrame, group: str = "day", k: int = 10) -> DataFrame:
+    """One row per group with its kept (topic, n) pairs in rank order.
 
-    The list is built after the top-k cut, so it holds at most k pairs.
+    The list is built after the top-k cut, so it holds at most k pairs, and
+    ordering it inside the row is cheap.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("pos", "topic", "n")))
-    return top.groupBy(group).agg(
-        F.transform(ordered, lambda e: F.struct(e["topic"].alias("topic"), e["n"].alias("n"))).alias("top")
-    )
+    return top.groupBy(group).agg(P.top_pairs(F.collect_list(P.pair("topic", "n")), k).alias("top"))
 
 
 def daily_top_topics_nested(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The daily top ten as one row per day holding the ordered (topic, n) list."""
-    return nest_top_list(daily_top_topics(spark, base, k))
+    return nest_top_list(daily_top_topics(spark, base, k), k=k)
 
 
 DAILY_TOP_TOPICS_NESTED_SQL = f"""

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from mentionflow.functions import pairs as P
 from mentionflow.operators import histogram as H
 from mentionflow.operators import ranking as R
 from mentionflow.operators.selection import kth_smallest, lower_median_distinct
@@ -73,3 +74,17 @@ def test_leaderboard_changes_fixture(spark):
 def test_latest_counts_ignore_arrival_order(spark):
     log = spark.createDataFrame([(6, "X", 0), (5, "X", 3), (5, "X", 3), (2, "Y", 1)], "seq bigint, name string, n bigint")
     assert {r.name: r.n for r in H.current_counts(log).collect()} == {"Y": 1}
+
+
+def test_top_pairs_orders_by_count_then_topic(spark):
+    # Ties at the cut, an empty topic, a repeated topic, and lists shorter than k.
+    lists = [
+        (1, [("b", 3), ("a", 3), ("", 5), ("c", 1), ("a", 2)]),
+        (2, [("x", 1)]),
+        (3, []),
+    ]
+    df = spark.createDataFrame(lists, "g int, pairs array<struct<topic: string, n: bigint>>")
+    got = {r.g: [(p.topic, p.n) for p in r.top] for r in df.select("g", P.top_pairs("pairs", 3).alias("top")).collect()}
+    want = {g: sorted(ps, key=lambda p: (-p[1], p[0]))[:3] for g, ps in lists}
+    assert got == want
+    assert got[1] == [("", 5), ("a", 3), ("b", 3)]
