@@ -397,6 +397,32 @@ FROM v LEFT JOIN d USING (day)
 """
 
 
+def topic_day_over_day(spark: SparkSession, base: str) -> DataFrame:
+    """Each topic's mentions on a day beside those of the calendar day before.
+
+    One row per (day, topic) mentioned that day: n, prev_n (0 when the topic
+    was not mentioned the day before) and change = n - prev_n, the input of
+    "rising today" lists. The daily counts are shuffled once by topic, and
+    a topic's rows are one per day it appears, so even the busiest topic
+    keeps a small window.
+    """
+    counts = topic_counts_per_day(records(spark, base))
+    by_day = Window.partitionBy("topic").orderBy("day")
+    before = F.lag(F.struct("day", "n")).over(by_day)
+    prev_n = F.when(before["day"] == F.date_sub("day", 1), before["n"]).otherwise(F.lit(0)).cast("bigint")
+    return counts.select("day", "topic", "n", prev_n.alias("prev_n")).withColumn(
+        "change", F.col("n") - F.col("prev_n")
+    )
+
+
+TOPIC_DAY_OVER_DAY_SQL = f"""
+WITH {_MENTIONS_SQL},
+c AS (SELECT day, topic, count(*) AS n FROM mentions GROUP BY day, topic)
+SELECT t.day, t.topic, t.n, coalesce(y.n, 0) AS prev_n, t.n - coalesce(y.n, 0) AS change
+FROM c t LEFT JOIN c y ON y.topic = t.topic AND y.day = t.day - 1
+"""
+
+
 def topic_lifespans(spark: SparkSession, base: str) -> DataFrame:
     """For every topic: first and last day mentioned, days mentioned, total mentions."""
     counts = topic_counts_per_day(records(spark, base))

@@ -24,6 +24,7 @@ CASES = [
     (daily, "publisher_top_topics", daily.PUBLISHER_TOP_TOPICS_SQL),
     (daily, "daily_volume_stats", daily.DAILY_VOLUME_STATS_SQL),
     (daily, "topic_lifespans", daily.TOPIC_LIFESPANS_SQL),
+    (daily, "topic_day_over_day", daily.TOPIC_DAY_OVER_DAY_SQL),
     (daily, "translated_share_daily", daily.TRANSLATED_SHARE_DAILY_SQL),
     (daily, "hourly_bursts", daily.HOURLY_BURSTS_SQL),
     (daily, "name_trend_forecast", daily.NAME_TREND_FORECAST_SQL),

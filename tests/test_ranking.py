@@ -2,12 +2,16 @@
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from pyspark.sql import functions as F
 
 from mentionflow.functions import pairs as P
 from mentionflow.operators import histogram as H
 from mentionflow.operators import ranking as R
 from mentionflow.operators.selection import kth_smallest, lower_median_distinct
+from mentionflow.plans import daily
 
 COUNTS = dict(A=12, B=11, C=10, D=9, E=8, F=7, G=6, H=5, I=2, J=2, K=2, L=1)
 
@@ -88,3 +92,35 @@ def test_top_pairs_orders_by_count_then_topic(spark):
     want = {g: sorted(ps, key=lambda p: (-p[1], p[0]))[:3] for g, ps in lists}
     assert got == want
     assert got[1] == [("", 5), ("a", 3), ("b", 3)]
+
+
+def test_day_over_day_uses_the_calendar_day_before(spark, tmp_path):
+    # Made-up records: A on days 1, 2 and 4 (a gap on day 3), B only on day 2,
+    # a repeated row, a record with no name list and one without a date.
+    def at(day, hour=12):
+        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    rows = [
+        ("r1", at(1), "A,10;A,20"),
+        ("r2", at(2, 0), "A,5;B,7"),
+        ("r2", at(2, 0), "A,5;B,7"),
+        ("r3", at(2, 23), "A,1"),
+        ("r4", at(4), "A,3"),
+        ("r5", at(4), None),
+        ("r6", None, "B,1"),
+    ]
+    table = pa.table(
+        {
+            "gkgrecordid": pa.array([r[0] for r in rows], pa.string()),
+            "date": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+            "all_names": pa.array([r[2] for r in rows], pa.string()),
+        }
+    )
+    pq.write_table(table, str(tmp_path / "gkg_records.parquet"))
+    got = {(r.day.day, r.topic): (r.n, r.prev_n, r.change) for r in daily.topic_day_over_day(spark, str(tmp_path)).collect()}
+    assert got == {
+        (1, "A"): (2, 0, 2),
+        (2, "A"): (3, 2, 1),
+        (2, "B"): (2, 0, 2),
+        (4, "A"): (1, 0, 1),
+    }
