@@ -423,6 +423,41 @@ FROM c t LEFT JOIN c y ON y.topic = t.topic AND y.day = t.day - 1
 """
 
 
+def publisher_daily_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Records per publisher and day, with the days a publisher sent nothing.
+
+    For every publisher (non-null source_common_name) and every day from its
+    first to its last dated record, records = its rows that day (repeats
+    count), 0 on a silent day. A run of zeros inside a usually busy
+    publisher's span points to a source outage. Counts are aggregated
+    map-side first, so the publisher holding a tenth of all rows sends one
+    row per day and task; the calendar has one row per publisher-day.
+    """
+    recs = records(spark, base).where(F.col("date").isNotNull() & F.col("source_common_name").isNotNull())
+    counts = R.count_by(
+        recs.select(F.col("source_common_name").alias("publisher"), F.to_date("date").alias("day")),
+        ["publisher", "day"],
+        n="records",
+    )
+    spans = counts.groupBy("publisher").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    calendar = spans.select("publisher", F.explode(F.sequence("_first", "_last")).alias("day"))
+    return calendar.join(counts, ["publisher", "day"], "left").select(
+        "publisher", "day", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
+    )
+
+
+PUBLISHER_DAILY_VOLUME_SQL = """
+WITH c AS (
+  SELECT source_common_name AS publisher, CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS records
+  FROM gkg_records WHERE date IS NOT NULL AND source_common_name IS NOT NULL GROUP BY 1, 2),
+cal AS (
+  SELECT publisher, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM c GROUP BY publisher)
+SELECT cal.publisher, cal.day, coalesce(c.records, 0) AS records
+FROM cal LEFT JOIN c ON c.publisher = cal.publisher AND c.day = cal.day
+"""
+
+
 def topic_lifespans(spark: SparkSession, base: str) -> DataFrame:
     """For every topic: first and last day mentioned, days mentioned, total mentions."""
     counts = topic_counts_per_day(records(spark, base))

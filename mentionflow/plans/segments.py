@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionflow.functions import fields as FF
@@ -294,6 +294,39 @@ GROUP BY file_name
 """
 
 
+def segment_landing_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes between each landed segment zip's start and its arrival, to watch feed lag.
+
+    One row per archive in the listing: file_name, segment_start (from the
+    `yyyyMMddHHmmss` file name; null for other names), landed_at (its
+    modification time), delay_minutes, and copy = 1 for the first archive of
+    that file name to land, 2 for a redelivery, and so on. Only the path and
+    time columns are read; the archive bytes never leave the scan.
+    """
+    listing = zips(spark, base).select(Z.file_name("path").alias("file_name"), "path", "modification_time")
+    start = TM.parse_stamp(F.regexp_extract("file_name", r"^([0-9]{14})\.gkg\.csv\.zip$", 1))
+    arrival = Window.partitionBy("file_name").orderBy("modification_time", "path")
+    return listing.select(
+        "file_name",
+        "path",
+        start.alias("segment_start"),
+        F.col("modification_time").alias("landed_at"),
+        ((F.unix_micros("modification_time") - F.unix_micros(start)) / F.lit(60_000_000.0)).alias("delay_minutes"),
+        F.row_number().over(arrival).alias("copy"),
+    )
+
+
+SEGMENT_LANDING_DELAY_SQL = """
+WITH z AS (SELECT regexp_extract(path, '[^/]*$') AS file_name, path, modification_time FROM segment_zips),
+s AS (SELECT *, CASE WHEN regexp_matches(file_name, '^[0-9]{14}\\.gkg\\.csv\\.zip$')
+                     THEN try_strptime(substr(file_name, 1, 14), '%Y%m%d%H%M%S') END AS segment_start FROM z)
+SELECT file_name, path, segment_start, modification_time AS landed_at,
+       (epoch_us(modification_time) - epoch_us(segment_start)) / 60000000.0 AS delay_minutes,
+       row_number() OVER (PARTITION BY file_name ORDER BY modification_time, path) AS copy
+FROM s
+"""
+
+
 def segment_file_names(spark: SparkSession, base: str) -> DataFrame:
     """Each manifest entry's file kind, segment stamp, start time and file name."""
     mf = manifest(spark, base)

@@ -25,6 +25,8 @@ CASES = [
     (daily, "daily_volume_stats", daily.DAILY_VOLUME_STATS_SQL),
     (daily, "topic_lifespans", daily.TOPIC_LIFESPANS_SQL),
     (daily, "topic_day_over_day", daily.TOPIC_DAY_OVER_DAY_SQL),
+    (daily, "publisher_daily_volume", daily.PUBLISHER_DAILY_VOLUME_SQL),
+    (segments, "segment_landing_delay", segments.SEGMENT_LANDING_DELAY_SQL),
     (daily, "translated_share_daily", daily.TRANSLATED_SHARE_DAILY_SQL),
     (daily, "hourly_bursts", daily.HOURLY_BURSTS_SQL),
     (daily, "name_trend_forecast", daily.NAME_TREND_FORECAST_SQL),
