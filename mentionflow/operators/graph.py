@@ -169,8 +169,10 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
     ranks = node_list.join(has_out, "node", "left").select(
         "node", F.coalesce("_has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     ).checkpoint()
+    dangling_mass = F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
+    dangling = ranks.agg(dangling_mass).first()[0]
+    cached = None
     for i in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         spread = links.join(ranks.select("node", "rank"), "node").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("p") * F.col("rank")).alias("_in")
         )
@@ -178,9 +180,13 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
         new = ranks.select("node", "has_out", F.col("rank").alias("_old")).join(spread, "node", "left").select(
             "node", "has_out", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_old"
         )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
-        change = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks.unpersist()
+        checkpointed = (i + 1) % checkpoint_every == 0
+        new = new.checkpoint() if checkpointed else new.persist()
+        # One job per round: the change, and the dangling mass the next round needs.
+        change, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))), dangling_mass).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = None if checkpointed else new
         ranks = new.drop("_old")
         if change < tol:
             break
