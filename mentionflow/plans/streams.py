@@ -270,10 +270,17 @@ def stream_dedup_messages(spark: SparkSession, base: str, work: str | None = Non
 
     The seen pairs live in the de-duplication state and survive restarts
     through the checkpoint; the file sink commits each batch exactly once.
+    A value is a whole segment line, so the state keeps the key and the
+    value's SHA-256 rather than the line: 32 bytes per message whatever the
+    line length (two different lines share a digest with odds of about
+    2^-128). A null value has a null digest and stays apart from an empty one.
     """
     work = _work(spark, "stream_dedup_messages", work)
     msgs = io.stream_table(spark, base, "feed_messages", max_files_per_trigger)
-    firsts = msgs.dropDuplicates(["key", "value"]).select("key", "value", "topic", "partition", "offset", "timestamp")
+    keyed = msgs.withColumn("_digest", F.sha2(F.col("value"), 256))
+    firsts = keyed.dropDuplicates(["key", "_digest"]).select(
+        "key", "value", "topic", "partition", "offset", "timestamp"
+    )
     q = (
         firsts.writeStream.format("parquet")
         .option("checkpointLocation", f"{work}/_checkpoint")

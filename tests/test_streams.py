@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from mentionflow.plans import streams
@@ -123,14 +124,17 @@ def test_rolling_counts_survive_a_restart(spark, tmp_path):
     assert final == {r.name: r.n for r in board.collect()}
 
 
-def test_dedup_keeps_one_message_per_pair(spark):
-    base = os.path.join(data_root(), "odd")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_dedup_keeps_one_message_per_pair(spark, folder):
+    base = os.path.join(data_root(), folder)
     got = streams.stream_dedup_messages(spark, base)
     want = duck(base).sql(
         "SELECT count(*) FROM (SELECT DISTINCT key, value FROM feed_messages)"
     ).fetchall()[0][0]
     assert got.count() == want
     assert got.select("key", "value").distinct().count() == want
+    sent = spark.read.parquet(os.path.join(base, "feed_messages.parquet")).select(*got.columns)
+    assert got.exceptAll(sent).count() == 0
 
 
 def test_merge_records_one_whole_row_per_id(spark):
