@@ -352,13 +352,24 @@ def coalesce_updates_per_second(spark: SparkSession, base: str, work: str | None
 DAY_COUNTS = "day date, topic string, n bigint"
 
 
+def _touched(batch: DataFrame, part: str) -> set[str]:
+    """The partition values a batch writes to: a few days, one small row each."""
+    return {r[0] for r in batch.select(part).distinct().collect()}
+
+
 def _add_counts(work: str):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = R.count_by(M.record_mentions(batch), ["day", "topic"])
-        previous = io.read_previous(spark, f"{work}/table", batch_id, DAY_COUNTS)
-        merged = fresh.unionByName(previous).groupBy("day", "topic").agg(F.sum("n").cast("bigint").alias("n"))
-        io.write_version(merged, f"{work}/table", batch_id)
+        fresh = R.count_by(M.record_mentions(batch), ["day", "topic"]).persist()
+        days = _touched(fresh.select(F.date_format("day", "yyyyMMdd").alias("_day")), "_day")
+        previous = io.read_partitions(spark, f"{work}/table", DAY_COUNTS, days, before=batch_id)
+        merged = (
+            fresh.unionByName(previous)
+            .groupBy("day", "topic").agg(F.sum("n").cast("bigint").alias("n"))
+            .withColumn("_day", F.date_format("day", "yyyyMMdd"))
+        )
+        io.write_partitions(merged, f"{work}/table", batch_id, "_day")
+        fresh.unpersist()
 
     return step
 
@@ -367,35 +378,54 @@ def daily_counts_upsert(spark: SparkSession, base: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table of per-day topic counts, kept current by merging arriving records.
 
-    Version N is version N-1 plus batch N's counts, so a retried batch
-    rewrites the same version and a restart resumes after the last one.
+    The table is stored by day. Batch N rewrites only the days it has
+    mentions for: each such day as stored before batch N plus the batch's
+    counts, written under version N. The table is every day's newest
+    version, so a batch costs the days it touches, not the whole table; a
+    retried batch rewrites the same version from the same inputs, and a
+    restart resumes after the last one.
     """
     work = _work(spark, "daily_counts_upsert", work)
     recs = io.stream_table(spark, base, "gkg_records", max_files_per_trigger)
     io.run_available(io.foreach_batch(recs, _add_counts(work), f"{work}/_checkpoint"))
-    return io.read_latest(spark, f"{work}/table", DAY_COUNTS)
+    return io.read_partitions(spark, f"{work}/table", DAY_COUNTS)
+
+
+def _id_day(record_id: str = "gkgrecordid"):
+    head = F.substring(F.col(record_id), 1, 8)
+    return F.when(head.rlike("^[0-9]{8}$"), head).otherwise(F.lit("other"))
 
 
 def _merge_by_id(work: str, schema: str):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = io.read_previous(spark, f"{work}/table", batch_id, schema)
-        rows = batch.select(*RECORD_COLUMNS).unionByName(previous)
+        fresh = batch.select(*RECORD_COLUMNS).persist()
+        days = _touched(fresh.select(_id_day().alias("_day")), "_day")
+        previous = io.read_partitions(spark, f"{work}/table", schema, days, before=batch_id)
+        rows = fresh.unionByName(previous)
         # The largest whole row per id: associative, so any batching gives the same table.
         chosen = rows.groupBy("gkgrecordid").agg(F.max(F.struct(*RECORD_COLUMNS)).alias("_r")).select("_r.*")
-        io.write_version(chosen, f"{work}/table", batch_id)
+        io.write_partitions(chosen.withColumn("_day", _id_day()), f"{work}/table", batch_id, "_day")
+        fresh.unpersist()
 
     return step
 
 
 def merge_records(spark: SparkSession, base: str, work: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert arriving records into a table keyed by record id, one row per id."""
+    """Upsert arriving records into a table keyed by record id, one row per id.
+
+    The table is stored by the segment day the id names (its first eight
+    characters when they are digits, else one shared `other` partition), so
+    a redelivered record always lands in the same partition as its first
+    copy. Batch N rewrites only the partitions its ids fall in, from their
+    rows stored before batch N; the rest of the table is not read.
+    """
     work = _work(spark, "merge_records", work)
     recs = io.stream_table(spark, base, "gkg_records", max_files_per_trigger)
     schema = recs.select(*RECORD_COLUMNS).schema.simpleString()[len("struct<"):-1].replace(":", " ")
     io.run_available(io.foreach_batch(recs, _merge_by_id(work, schema), f"{work}/_checkpoint"))
-    return io.read_latest(spark, f"{work}/table", schema)
+    return io.read_partitions(spark, f"{work}/table", schema)
 
 
 # --- landing zip files ------------------------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mentionflow.session import use_utc
@@ -100,6 +101,45 @@ def read_all_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
+# --- partitioned versions: a batch rewrites only the partitions it touches ---------------
+
+PART = "_part"
+
+
+def write_partitions(df: DataFrame, path: str, batch_id: int, part: str) -> None:
+    """Write one batch's rewritten partitions, a folder per value of column `part`.
+
+    `part` must hold plain file-name text (for example `yyyyMMdd`); it
+    becomes the folder name and is not stored in the files.
+    """
+    df.withColumnRenamed(part, PART).write.mode("overwrite").partitionBy(PART).parquet(version_path(path, batch_id))
+
+
+def _partition_folders(spark: SparkSession, path: str, before: int | None = None) -> dict[str, str]:
+    """Each partition value's folder in the newest committed version holding it."""
+    newest: dict[str, str] = {}
+    for v in committed_versions(spark, path):
+        if before is not None and v >= before:
+            break
+        p, fs = _fs(spark, version_path(path, v))
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{PART}="):
+                newest[name.split("=", 1)[1]] = status.getPath().toString()
+    return newest
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str, values=None, before: int | None = None) -> DataFrame:
+    """The table as of the versions before `before` (all, if None): every
+    partition read from the newest version that wrote it, optionally only
+    the partitions in `values`."""
+    folders = _partition_folders(spark, path, before)
+    chosen = [f for v, f in folders.items() if values is None or v in values]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*chosen)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until a query started with `availableNow` has drained its input."""
     query.awaitTermination()

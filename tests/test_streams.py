@@ -7,9 +7,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mentionflow.plans import streams
+from mentionflow.plans import daily, streams
+from mentionflow.schema import RECORD_COLUMNS
 from mentionflow.session import new_work_dir
 from mentionflow.streaming import io
 from mentionflow.streaming.rolling import rolling_counts
@@ -161,3 +163,34 @@ def test_late_data_audit_uses_earlier_batches(spark):
     audit = streams.stream_late_data(spark, base)
     assert audit.where("watermark IS NOT NULL").count() == 0
     assert audit.where("admitted").count() == audit.count()
+
+
+def _in_batches(df, parts):
+    """Split rows into `parts` batches in a fixed order."""
+    w = Window.orderBy(F.monotonically_increasing_id())
+    numbered = df.withColumn("_i", F.row_number().over(w) % parts)
+    return [numbered.where(F.col("_i") == i).drop("_i") for i in range(parts)]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_upserts_are_the_same_for_any_batching_and_retries(spark, folder):
+    base = os.path.join(data_root(), folder)
+    recs = spark.read.parquet(os.path.join(base, "gkg_records.parquet")).select(*RECORD_COLUMNS)
+    schema = recs.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    work = new_work_dir(spark, "upserts")
+    merge = streams._merge_by_id(f"{work}/records", schema)
+    add = streams._add_counts(f"{work}/counts")
+    batches = _in_batches(recs, 4)
+    for i, b in enumerate(batches):
+        merge(b, i)
+        add(b, i)
+    # A retried batch is written again from the versions before it.
+    merge(batches[2], 2)
+    add(batches[2], 2)
+
+    table = io.read_partitions(spark, f"{work}/records/table", schema)
+    assert table.count() == recs.select("gkgrecordid").distinct().count()
+    assert table.select("gkgrecordid").distinct().count() == table.count()
+    assert table.exceptAll(recs).count() == 0
+    counts = io.read_partitions(spark, f"{work}/counts/table", streams.DAY_COUNTS)
+    assert rows_of_spark(counts) == rows_of_duck(duck(base), daily.DAILY_TOPIC_COUNTS_SQL)
