@@ -40,8 +40,8 @@ SELECT name, n, CAST(pos AS INTEGER) AS pos FROM (
 """
 
 
-def reference_buffer_board(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
-    """The board the original bounded buffer of `k` ends with, replayed in order.
+def replace_minimum_board(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """The board a bounded buffer of `k` that replaces its minimum ends with, replayed in order.
 
     Unlike the exact leaderboard, a name that missed the board while it was
     full may hold a higher current count than names that stayed on it; the
