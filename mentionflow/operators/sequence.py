@@ -20,21 +20,34 @@ def _block(order_col: str, block: int):
 
 
 def positions_within(
-    df: DataFrame, group_cols, order_col: str, pos: str = "pos", total: str | None = None, block: int = DEFAULT_BLOCK
+    df: DataFrame,
+    group_cols,
+    order_col: str,
+    pos: str = "pos",
+    total: str | None = None,
+    block: int = DEFAULT_BLOCK,
+    first: tuple[str, str] | None = None,
 ) -> DataFrame:
     """0-based position of each row within its group by a unique numeric key.
 
-    With `total`, also adds the group's row count.
+    With `total`, also adds the group's row count. With `first` = (column,
+    name), also adds, as `name`, the column's value on the group's first row;
+    it is taken per block in the same aggregate as the block sizes.
     """
     g = list(group_cols)
     blocked = df.withColumn("_blk", _block(order_col, block))
-    sizes = blocked.groupBy(*g, "_blk").agg(F.count(F.lit(1)).alias("_bsize"))
+    block_aggs = [F.count(F.lit(1)).alias("_bsize")]
+    if first:
+        block_aggs.append(F.min_by(first[0], order_col).alias("_bfirst"))
+    sizes = blocked.groupBy(*g, "_blk").agg(*block_aggs)
     before = Window.partitionBy(*g).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*g)
     offsets = sizes.select(
         *g,
         "_blk",
         F.coalesce(F.sum("_bsize").over(before), F.lit(0)).alias("_boff"),
-        *([F.sum("_bsize").over(Window.partitionBy(*g)).alias(total)] if total else []),
+        *([F.sum("_bsize").over(whole).alias(total)] if total else []),
+        *([F.min_by("_bfirst", "_blk").over(whole).alias(first[1])] if first else []),
     )
     inner = Window.partitionBy(*g, "_blk").orderBy(order_col)
     local = blocked.withColumn("_rn", F.row_number().over(inner))

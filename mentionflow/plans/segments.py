@@ -369,11 +369,10 @@ def spread_over_segment(raw_lines: DataFrame, group: str = "segment", order: str
     for the whole segment when invalid). Positions are computed in blocks, so
     no segment is ever held by one task.
     """
-    positioned = positions_within(raw_lines, [group], order, pos="_i", total="_n")
-    starts = raw_lines.groupBy(group).agg(F.min_by(line_col, order).alias("_first"))
+    positioned = positions_within(raw_lines, [group], order, pos="_i", total="_n", first=(line_col, "_first"))
     start = TM.segment_start_of_id("_first")
     step_ms = F.floor(F.lit(900000) / F.col("_n"))
-    return positioned.join(starts, group).withColumn(
+    return positioned.withColumn(
         "ts", F.timestamp_millis(F.unix_millis(start) + F.col("_i") * step_ms)
     ).drop("_i", "_n", "_first")
 
