@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from mentionflow.functions import names as N
 from mentionflow.operators import graph as G
 from mentionflow.operators import mentions as M
-from mentionflow.operators import ranking as R
 from mentionflow.operators import sketches as SK
 from mentionflow.plans.daily import records
 
