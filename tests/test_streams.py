@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mentionflow.plans import daily, streams
+from mentionflow.plans import daily, feed, streams
 from mentionflow.schema import RECORD_COLUMNS
 from mentionflow.session import new_work_dir
 from mentionflow.streaming import io
@@ -194,3 +194,13 @@ def test_upserts_are_the_same_for_any_batching_and_retries(spark, folder):
     assert table.exceptAll(recs).count() == 0
     counts = io.read_partitions(spark, f"{work}/counts/table", streams.DAY_COUNTS)
     assert rows_of_spark(counts) == rows_of_duck(duck(base), daily.DAILY_TOPIC_COUNTS_SQL)
+
+
+def test_last_record_key_falls_back_on_an_empty_stream(spark, tmp_path):
+    base = os.path.join(data_root(), "sf0.001")
+    empty = spark.read.parquet(os.path.join(base, "feed_messages.parquet")).limit(0)
+    empty.write.parquet(str(tmp_path / "feed_messages.parquet"))
+    rows = [tuple(r) for r in feed.last_record_key(spark, str(tmp_path)).collect()]
+    assert rows == [(None, feed.DEFAULT_LAST_KEY)]
+    got = {r.partition: r.last_key for r in feed.last_record_key(spark, base).collect()}
+    assert None not in got and len(got) > 0
