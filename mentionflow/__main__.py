@@ -52,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", required=True, help="where to write the result")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--mode", choices=["error", "overwrite", "append"], default="error")
+    run.add_argument("--checkpoint-dir", help="shared folder for job state, used when the session names none")
     args = parser.parse_args(argv)
 
     table = jobs()
@@ -62,6 +63,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see `python -m mentionflow list`")
     spark = SparkSession.builder.appName(f"mentionflow-{args.job}").getOrCreate()
+    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = table[args.job](spark, args.input)
     if result.isStreaming:
         parser.error(f"{args.job} returns a live stream; start it with writeStream from Python instead")
