@@ -64,6 +64,7 @@ CASES = [
     (feed, "mention_keys", feed.MENTION_KEYS_SQL),
     (graph, "daily_top_comentions", graph.DAILY_TOP_COMENTIONS_SQL),
     (graph, "approx_top_topics", graph.APPROX_TOP_TOPICS_SQL),
+    (graph, "comention_lift", graph.COMENTION_LIFT_SQL),
 ]
 
 STREAM_CASES = [
