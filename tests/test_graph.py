@@ -125,3 +125,28 @@ def test_pruned_top_pairs_match_all_pairs(spark):
     for levels in [(2,), (3, 8), (256,)]:
         got = sorted(tuple(r) for r in top_pairs_per_group(df, "day", 5, levels).collect())
         assert got == want, levels
+
+
+def _lift_by_brute_force(sets, min_records, k):
+    sets = [s for s in sets if s]
+    names = Counter(t for s in sets for t in s)
+    pairs = Counter((a, b) for s in sets for i, a in enumerate(s) for b in s[i + 1 :])
+    rows = [
+        (a, b, n, names[a], names[b], n * len(sets) / (names[a] * names[b]))
+        for (a, b), n in pairs.items()
+        if n >= min_records
+    ]
+    rows.sort(key=lambda r: (-r[5], -r[2], r[0], r[1]))
+    return rows[:k]
+
+
+def test_comention_lift_matches_brute_force(spark):
+    # The odd tables carry null name lists, repeated names within a record and repeated records.
+    for folder, min_records, k in [("odd", 5, 50), ("sf0.001", 1, 1_000_000)]:
+        base = os.path.join(data_root(), folder)
+        want = _lift_by_brute_force(_topic_sets(base), min_records, k)
+        got = [tuple(r) for r in graph.comention_lift(spark, base, min_records=min_records, k=k).collect()]
+        assert len(got) == len(want) > 0
+        for g, w in zip(got, want):
+            assert g[:5] == w[:5]
+            assert abs(g[5] - w[5]) <= 1e-9 * w[5]
