@@ -117,32 +117,30 @@ def star_edges(topic_lists: DataFrame, topics: str = "topics") -> DataFrame:
     ).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label = the smallest node of its connected component.
 
-    Each round takes the smallest label among a node and its neighbours, then
-    jumps every label to its label's label; both steps only lower labels and
-    keep them inside the component, and the fixpoint is the component minimum.
+    Every edge is kept as (node, smaller node). A round links each node's larger neighbours to its
+    smallest one, then each node and its smaller neighbours to the smallest of these. Both steps
+    keep components together and shorten paths, so that rounds grow with the logarithm of the
+    longest path; they end when every node points at its component's minimum.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        lowest = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        parent = lowest.select(F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = lowest.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("_up", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    ends = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
+    links = ends.where("node <> label").distinct().checkpoint()
+    state = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "label"))]
+    before, now = None, links.agg(*state).first()
+    while now != before:
+        both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        lowest = both.groupBy("node").agg(F.min("label").alias("_low"))
+        up = both.join(lowest, "node").where(F.col("label") > F.col("node"))
+        wide = up.select(F.col("label").alias("node"), F.least("_low", "node").alias("label")).distinct().checkpoint()
+        lowest = wide.groupBy("node").agg(F.min("label").alias("_low"))
+        down = wide.join(lowest, "node").where(F.col("label") != F.col("_low"))
+        links = down.select(F.col("label").alias("node"), F.col("_low").alias("label")).unionByName(
+            lowest.withColumnRenamed("_low", "label")
+        ).distinct().checkpoint()
+        before, now = now, links.agg(*state).first()
+    return nodes.select("node").distinct().join(links, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
