@@ -17,7 +17,7 @@ VOCABULARY = 128
 #: How many observations the lower-order estimate counts for.
 PRIOR = 20.0
 #: Bytes of text counted or scored at once.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 
 
 def vocabulary() -> np.ndarray:
@@ -34,11 +34,11 @@ def text_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
     """(first text, text after the last, runs, bounds) for blocks of whole texts: the number of each token
     with its two predecessors, where a text begins after two line ends."""
     data, bounds = text_bytes(column)
-    tokens = vocabulary().astype(np.int32)[data]
+    classes = vocabulary().astype(np.int32)
     low = 0
     while low < len(column):
         high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + BLOCK, "right")) - 1)
-        part, starts = tokens[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]
+        part, starts = classes[data[bounds[low] : bounds[high]]], bounds[low : high + 1] - bounds[low]
         first = starts[:-1][np.diff(starts) > 0]
         one, two = np.full(len(part), 10, np.int32), np.full(len(part), 10, np.int32)
         one[1:] = part[:-1]

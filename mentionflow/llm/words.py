@@ -15,7 +15,7 @@ BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 PUNCTUATION = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 #: Bytes hashed at once, which bounds the working memory; only a longer single word exceeds it.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
