@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.storage import stored
-from mentionflow.llm.words import PUNCTUATION, split_words
+from mentionflow.llm.words import PUNCTUATION, small_batches, split_words
 from mentionflow.sources.tables import read_table
 
 WINDOW = 13
@@ -30,7 +30,7 @@ def positional_index(docs: DataFrame) -> DataFrame:
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words = split_words(batch.column("text"), PUNCTUATION)
             low = 0
             while low < len(batch):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm.words import text_bytes
+from mentionflow.llm.words import small_batches, text_bytes
 from mentionflow.sources.tables import read_table
 
 #: Tokens are UTF-8 bytes in this many classes, so that a model of three-token runs has a fixed size.
@@ -53,7 +53,7 @@ def run_counts(docs: DataFrame) -> DataFrame:
     """(run, background, target): how often three-token runs occur in all documents and in those with a true `is_target`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
             for low, high, runs, starts in text_runs(batch.column("text")):
                 every = np.bincount(runs, minlength=VOCABULARY**3)
@@ -98,7 +98,7 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(losses)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sums, sizes = np.zeros((2, len(batch))), np.zeros(len(batch), np.int64)
             for low, high, runs, starts in text_runs(batch.column("text")):
                 sizes[low:high] = np.diff(starts)

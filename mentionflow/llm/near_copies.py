@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.storage import stored
-from mentionflow.llm.words import BLANKS, mix, shingle_hashes, split_words
+from mentionflow.llm.words import BLANKS, mix, shingle_hashes, small_batches, split_words
 from mentionflow.operators.graph import connected_components
 from mentionflow.sources.tables import read_table
 
@@ -102,7 +102,7 @@ def candidate_edges(docs: DataFrame) -> DataFrame:
     ranges = 1 + docs.count() // RANGE_DOCS
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens, bounds = shingle_sets(batch.column("text"))
             texts, keys = signatures(tokens, bounds)
             keys, heads, edges = _stars(keys, digests(tokens, bounds)[texts])
@@ -196,7 +196,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens, bounds = shingle_sets(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(digests(tokens, bounds))], ["doc_id", "n_shingles", "set_id"])
 

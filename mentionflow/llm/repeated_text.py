@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mentionflow.llm.anchors import anchors
 from mentionflow.llm.storage import stored
 from mentionflow.llm.suffixes import repeated_stretches
-from mentionflow.llm.words import mix, powers, prefix_sums, text_bytes, window_hashes
+from mentionflow.llm.words import mix, powers, prefix_sums, small_batches, text_bytes, window_hashes
 from mentionflow.sources.tables import read_table
 
 LENGTH = 200
@@ -40,7 +40,7 @@ def anchor_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ranges = 1 + docs.count() // RANGE_DOCS
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, bounds = text_bytes(batch.column("text"))
             found = []
             low = 0

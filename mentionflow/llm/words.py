@@ -52,6 +52,13 @@ class Words:
     bounds: np.ndarray
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that arrays with a value for each byte or word stay small."""
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.slice(low, rows)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, one after another, and the bounds of each text. Null texts are empty."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
