@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from mentionflow.llm.words import window_hashes
+from mentionflow.llm.words import mix, window_hashes
 
 #: Bytes that an anchor's hash covers.
 WIDTH = 48
@@ -41,4 +41,4 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     end = np.append(begin[1:], len(at)) - 1
     keep = valid[begin]
     begin, end = begin[keep], end[keep]
-    return begin, end, at[begin], hashes[at[begin]]
+    return begin, end, at[begin], mix(hashes[at[begin]])  # small hashes, spread over all values again
