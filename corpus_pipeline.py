@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from mentionflow.llm.contamination import contamination
 from mentionflow.llm.encoding import default_tokenizer
@@ -28,7 +29,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return docs.join(firsts.select("doc_id"), "doc_id", "left_semi")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def readable(kept: pd.Series) -> pd.Series:
     """Bytes as text, without parts of characters."""
     return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))

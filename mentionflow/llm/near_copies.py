@@ -21,6 +21,8 @@ PERCENT = 85
 RANGE_DOCS = 2000
 #: Sets compared with each other in one task are at most about twice as many.
 BLOCK_SETS = 1500
+#: Candidate sets, of three numbers each, that may go to every task instead of moving all texts to them.
+BROADCAST_SETS = 500_000
 #: Bits of a shingle's hash; the others number the texts of a batch.
 TOKEN_BITS = np.uint64(48)
 TOKEN = (np.uint64(1) << TOKEN_BITS) - np.uint64(1)
@@ -133,11 +135,10 @@ def verified_links(sizes: np.ndarray, tokens: list[np.ndarray]) -> np.ndarray:
     common = np.zeros((n, n), np.float32)
     for count in range(2, 17):  # shingles of few sets: count their pairs
         rows = owner[starts[:-1][members == count][:, None] + np.arange(count)]
-        for a in range(count):
-            for b in range(a + 1, count):
-                common += np.bincount(rows[:, a] * n + rows[:, b], minlength=n * n).reshape(n, n) if len(rows) > n else 0
-                if 0 < len(rows) <= n:
-                    np.add.at(common, (rows[:, a], rows[:, b]), 1)
+        if len(rows):
+            a, b = np.triu_indices(count, 1)
+            pairs, times = np.unique(rows[:, a] * n + rows[:, b], return_counts=True)
+            common.ravel()[pairs] += times
     common += common.T
     many = np.flatnonzero(members > 16)
     for low in range(0, len(many), 2048):  # shingles of many sets: multiply membership tables
@@ -165,7 +166,8 @@ def linked_sets(docs: DataFrame, groups: DataFrame) -> DataFrame:
     are compared in a task of their own.
     """
     blocks = groups.groupBy("candidates").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
-    texts = docs.select("doc_id", "text").join(groups, "doc_id")
+    few = groups.count() <= BROADCAST_SETS
+    texts = docs.select("doc_id", "text").join(F.broadcast(groups) if few else groups, "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
