@@ -34,8 +34,8 @@ def bytes_to_long(data) -> Column:
 def json_string(text) -> Column:
     """A string as a JSON string literal with standard escaping."""
     wrapped = F.to_json(F.struct(_col(text).alias("s")))
-    # to_json gives {"s":<literal>}; keep the literal.
-    return F.regexp_extract(wrapped, r'^\{"s":(.*)\}\z', 1)
+    # to_json gives {"s":<literal>}; keep the literal, which may hold any character.
+    return F.substring(wrapped, F.lit(6), F.length(wrapped) - 6)
 
 
 def update_object(name, n) -> Column:

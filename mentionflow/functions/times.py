@@ -7,6 +7,8 @@ so that flooring is exact for any timestamp.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ SEGMENT_MINUTES = 15
 _MICROS_PER_MINUTE = 60_000_000
 
 
+def utc_moment(moment: dt.datetime) -> Column:
+    """A literal timestamp; a datetime without time zone is in UTC, whatever the zone of this machine."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -188,4 +188,6 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
         ranks = new.drop("_old")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds; allow more rounds or a larger tolerance")
     return ranks.select("node", "rank")

@@ -27,8 +27,16 @@ def _has(e: Column, member: str, kind: str) -> Column:
     return F.coalesce(_kind(F.variant_get(e, f"$.{member}", "variant")) == kind, F.lit(False))
 
 
+#: Follows each payload while it is parsed, as the parser ignores what comes after a whole value.
+END = "end of payload"
+
+
 def parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_v", F.try_parse_json("payload"))
+    """Adds `_v`, the payload as a variant, or null unless all of it is one JSON value."""
+    closed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END}"]')))
+    items = F.variant_get(closed, "$", "array<variant>")
+    whole = (F.size(items) == 2) & (F.schema_of_variant(F.get(items, F.lit(1))) == "STRING")
+    return messages.withColumn("_v", F.when(whole, F.get(items, F.lit(0))))
 
 
 def _elements(v: Column) -> Column:

@@ -293,7 +293,7 @@ def recent_top_topics(
     end = floor_to_segment(as_of)
     start = end - dt.timedelta(minutes=window_minutes)
     recs = records(spark, base).where(
-        (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))
+        (F.col("date") >= TM.utc_moment(start)) & (F.col("date") < TM.utc_moment(end))
     )
     counts = R.count_by(M.record_mentions(recs), ["topic"])
     return R.top_k(counts, k, [F.col("n").desc(), F.col("topic").asc()]).select(
@@ -617,7 +617,7 @@ def parse_record_ids(spark: SparkSession, base: str) -> DataFrame:
     """Split each record id into segment stamp and serial, and read its segment minute."""
     recs = records(spark, base).select("gkgrecordid")
     parts = F.split("gkgrecordid", "-", -1)
-    number = "^[+-]?[0-9]+$"
+    number = r"^[+-]?[0-9]+\z"
     stamp = F.get(parts, 0).try_cast("bigint")
     serial = F.get(parts, 1).try_cast("bigint")
     ok = (
@@ -662,17 +662,14 @@ def preview_records(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
 def duplicate_records(spark: SparkSession, base: str) -> DataFrame:
     """Record ids delivered more than once, with copies and distinct variants.
 
-    The ids that repeat are found from the id column alone; only their rows
-    (about one in a hundred) are then grouped by all 27 columns. The repeated
-    ids are joined back with a semi join that adaptive execution turns into a
-    broadcast once their measured size is small enough.
+    Rows are compared by a 256-bit digest of all their columns, so that only ids and digests move.
     """
     recs = records(spark, base)
-    repeated = recs.groupBy("gkgrecordid").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    rows = recs.join(repeated.select("gkgrecordid"), "gkgrecordid", "left_semi")
-    variants = rows.groupBy(*recs.columns).agg(F.count(F.lit(1)).alias("_c"))
-    per_id = variants.groupBy("gkgrecordid").agg(F.count(F.lit(1)).alias("variants"))
-    return repeated.join(per_id, "gkgrecordid").select("gkgrecordid", "copies", "variants")
+    columns = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in recs.dtypes]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    variants = recs.groupBy("gkgrecordid", digest.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = variants.groupBy("gkgrecordid").agg(F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("variants"))
+    return per_id.where(F.col("copies") > 1)
 
 
 DUPLICATE_RECORDS_SQL = """

@@ -196,7 +196,7 @@ def message_time_fields(spark: SparkSession, base: str, as_of: dt.datetime = DEF
         "offset",
         TM.floor_minutes("timestamp").alias("segment_start"),
         TM.next_boundary("timestamp").alias("next_segment"),
-        TM.age_seconds("timestamp", F.lit(as_of)).alias("age_seconds"),
+        TM.age_seconds("timestamp", TM.utc_moment(as_of)).alias("age_seconds"),
     )
 
 

@@ -189,7 +189,7 @@ def expected_segments(spark: SparkSession, start: dt.datetime, end: dt.datetime)
     step = dt.timedelta(minutes=TM.SEGMENT_MINUTES)
     count = max(0, -((start - end) // step))
     starts = spark.range(count).select(
-        (F.lit(start) + F.make_dt_interval(mins=F.col("id") * TM.SEGMENT_MINUTES)).alias("segment_start")
+        (TM.utc_moment(start) + F.make_dt_interval(mins=F.col("id") * TM.SEGMENT_MINUTES)).alias("segment_start")
     )
     return starts.withColumn("file_name", TM.segment_file_name("segment_start"))
 

@@ -214,10 +214,13 @@ def _hourly_boards(work: str, k: int, close_hours: int):
         now = io.read_version(spark, f"{work}/clock", batch_id, CLOCK).first()[0]
         if now is None:
             return
+        before = clock.agg(F.max("max_ts")).first()[0]
         touched = io.read_version(spark, f"{work}/partials", batch_id, HOUR_COUNTS).select("hour_start").distinct()
-        closed = touched.where(
-            F.col("hour_start") + F.make_dt_interval(hours=F.lit(1 + close_hours)) <= F.lit(now)
-        )
+        hours = io.read_all_versions(spark, f"{work}/partials", HOUR_COUNTS).where(F.col(io.BATCH) <= batch_id)
+        closes = F.col("hour_start") + F.make_dt_interval(hours=F.lit(1 + close_hours))
+        # Hours that closed with this batch, and closed ones for which it brought more mentions.
+        newly = hours.select("hour_start").distinct().where(F.lit(before is None) | (closes > F.lit(before).cast("timestamp")))
+        closed = newly.unionByName(touched).distinct().where(closes <= F.lit(now))
         parts = io.read_all_versions(spark, f"{work}/partials", HOUR_COUNTS).where(
             F.col(io.BATCH) <= batch_id
         )

@@ -18,7 +18,7 @@ from mentionflow.functions import fields as FF
 EVENT_TIME_HEADER = "event_time"
 
 
-def read_record_topic(spark: SparkSession, servers: str, topic: str = "gdelt",
+def read_record_topic(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "earliest") -> DataFrame:
     """The record stream as (key, value, topic, partition, offset, timestamp)."""
     raw = (
@@ -59,7 +59,7 @@ def record_payloads(lines: DataFrame, line_col: str = "line", ts_col: str = "ts"
     )
 
 
-def publish_records(lines: DataFrame, servers: str, topic: str = "gdelt") -> None:
+def publish_records(lines: DataFrame, servers: str, topic: str) -> None:
     """Publish segment lines to the record topic (batch write)."""
     record_payloads(lines).write.format("kafka").option("kafka.bootstrap.servers", servers).option(
         "topic", topic
@@ -71,7 +71,7 @@ def count_payloads(counts: DataFrame) -> DataFrame:
     return counts.select(C.utf8_bytes("name").alias("key"), C.long_to_bytes("n").alias("value"))
 
 
-def read_count_topic(spark: SparkSession, servers: str, topic: str = "gdelt-histogram") -> DataFrame:
+def read_count_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """The count topic, from the latest position on first start (later starts resume
     from the query's checkpoint)."""
     raw = (

@@ -19,7 +19,7 @@ from mentionflow.session import use_utc
 
 
 def csv_options(quote: str = '"') -> dict[str, str]:
-    return {"sep": "\t", "quote": quote, "header": "false", "mode": "PERMISSIVE"}
+    return {"sep": "\t", "quote": quote, "escape": "", "header": "false", "mode": "PERMISSIVE"}
 
 
 def typed_record_columns(text_struct: Column | None = None) -> list[Column]:
@@ -34,7 +34,7 @@ def typed_record_columns(text_struct: Column | None = None) -> list[Column]:
         if c == "date":
             v = TM.parse_stamp(v)
         elif c == "source_collection_identifier":
-            v = F.when(v.rlike("^[+-]?[0-9]+$"), v.try_cast("int"))
+            v = F.when(v.rlike(r"^[+-]?[0-9]+\z"), v.try_cast("int"))
         out.append(v.alias(c))
     return out
 

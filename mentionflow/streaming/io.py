@@ -16,15 +16,16 @@ BATCH = "batch_id"
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of table `name` under folder `base`.
 
-    The schema is taken from the table and fixed, as file streams require.
-    New files matching the table name are picked up as they land.
+    The table may be one file or a folder of part files, to which more may come. The schema is
+    taken from the table and fixed, as file streams require.
     """
     use_utc(spark)
-    schema = spark.read.parquet(table_path(base, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(base, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    # As a pattern, since file streams take a plain path for a folder.
+    return reader.parquet(path.removesuffix("t") + "[t]")
 
 
 def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,

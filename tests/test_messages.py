@@ -96,3 +96,37 @@ def test_chart_fold_and_increments(spark):
     assert got == state
     inc = {r.name: [r.total, r.messages] for r in messages.apply_increments(spark, base).collect()}
     assert inc == totals
+
+
+def test_json_strings_of_line_separators(spark):
+    from mentionflow.functions.codec import update_object
+
+    names = ["a\u0085b", "x\u2028y", 'q"\\', ""]
+    rows = spark.createDataFrame([(n, 1) for n in names], "name string, n long").select(update_object("name", "n").alias("o")).collect()
+    assert [json.loads(r.o) for r in rows] == [{"name": n, "count": 1} for n in names]
+
+
+def test_text_after_a_json_value_is_not_json(spark):
+    from mentionflow.operators.updates import rejection_reason
+
+    good = '{"name":"a","count":1}'
+    rows = [(good, None), (good + " trailing", "not_json"), (good + "," + good, "not_json"), (f" [{good}] ", None), ("[]", None), ("", "not_json"), (None, "null")]
+    found = rejection_reason(spark.createDataFrame([(p, "websocket") for p, _ in rows], "payload string, channel string")).collect()
+    assert [r.reason for r in found] == [reason for _, reason in rows]
+
+
+def test_moments_are_utc_in_any_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from pyspark.sql import functions as F
+
+    from mentionflow.functions.times import utc_moment
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert spark.range(1).select(F.unix_micros(utc_moment(dt.datetime(1970, 1, 2)))).first()[0] == 86_400_000_000
+    finally:
+        monkeypatch.undo()
+        time.tzset()

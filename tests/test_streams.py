@@ -3,6 +3,7 @@ and restarts."""
 
 import datetime as dt
 import os
+import pandas as pd
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -158,11 +159,49 @@ def test_ingest_skips_redelivered_segments(spark):
     assert first.ts is not None and first.key == first.line.split("\t")[0]
 
 
-def test_late_data_audit_uses_earlier_batches(spark):
-    base = os.path.join(data_root(), "sf0.01")
-    audit = streams.stream_late_data(spark, base)
-    assert audit.where("watermark IS NOT NULL").count() == 0
-    assert audit.where("admitted").count() == audit.count()
+def _as_folder(base, table, folder, parts):
+    """The table in `folder` as a folder of part files with ascending times."""
+    rows = pq.read_table(os.path.join(base, f"{table}.parquet"))
+    path = os.path.join(folder, f"{table}.parquet")
+    os.makedirs(path)
+    step = -(-rows.num_rows // parts)
+    for i in range(parts):
+        name = os.path.join(path, f"part-{i}.parquet")
+        pq.write_table(rows.slice(i * step, step), name)
+        os.utime(name, (1_700_000_000 + i, 1_700_000_000 + i))
+    return str(folder)
+
+
+def test_tables_of_part_files_are_streamed_whole(spark, tmp_path):
+    base = os.path.join(data_root(), "sf0.001")
+    folder = _as_folder(base, "feed_messages", tmp_path, 4)
+    for job in (streams.sliding_window_counts, streams.stream_hourly_top_topics):
+        rows = job(spark, base).collect()
+        assert rows and sorted(map(tuple, job(spark, folder, max_files_per_trigger=1).collect())) == sorted(map(tuple, rows))
+
+
+def test_late_data_audit_uses_earlier_batches(spark, tmp_path):
+    folder = _as_folder(os.path.join(data_root(), "sf0.01"), "feed_messages", tmp_path, 4)
+    audit = streams.stream_late_data(spark, folder, max_files_per_trigger=1).toPandas()
+    newest = audit.groupby("batch_id")["ts"].max().cummax().shift()
+    for batch, rows in audit.groupby("batch_id"):
+        limit = newest[batch] - pd.Timedelta(hours=1)
+        assert (rows["admitted"] == (rows["ts"] > limit)).all() if batch else rows["admitted"].all()
+    assert not audit["admitted"].all()
+
+
+def test_hour_boards_are_published_on_closing_and_revised(spark, tmp_path):
+    def hour(h):
+        return dt.datetime(2023, 10, 2, h, 30)
+
+    batches = [[(hour(1), "a"), (hour(2), "b")], [(hour(8), "c")], [(hour(9), "c")], [(hour(1), "a"), (hour(1), "d")]]
+    publish = streams._hourly_boards(str(tmp_path), 10, 6)
+    boards = []
+    for k, rows in enumerate(batches):
+        publish(spark.createDataFrame(rows, "ts timestamp, name string"), k)
+        board = io.read_version(spark, f"{tmp_path}/published", k, streams.HOUR_BOARD).collect()
+        boards.append(sorted((r.hour_start.hour, r.name, r.n, r.pos) for r in board))
+    assert boards == [[], [(1, "a", 1, 1)], [(2, "b", 1, 1)], [(1, "a", 2, 1), (1, "d", 1, 2)]]
 
 
 def _in_batches(df, parts):
