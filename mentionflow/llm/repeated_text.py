@@ -45,7 +45,7 @@ def anchor_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             found = []
             low = 0
             while low < len(batch):
-                high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + (1 << 20), "right")) - 1)
+                high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + (1 << 19), "right")) - 1)
                 part, starts = data[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]
                 first, last, at, anchor = anchors(part, starts, length)
                 sums = prefix_sums(part)

@@ -52,7 +52,7 @@ class Words:
     bounds: np.ndarray
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that arrays with a value for each byte or word stay small."""
     for batch in batches:
         for low in range(0, len(batch), rows):
