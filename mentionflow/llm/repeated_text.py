@@ -18,7 +18,7 @@ from mentionflow.sources.tables import read_table
 LENGTH = 200
 #: Documents whose anchors one task compares, and contexts that one task sorts.
 RANGE_DOCS = 4000
-SHARD_CONTEXTS = 15_000
+SHARD_CONTEXTS = 4000
 #: An anchor with more different contexts than this in one batch is spread over all ranges.
 BATCH_CONTEXTS = 64
 #: An anchor with more different contexts than this has its stretches counted instead of sorted in one task.

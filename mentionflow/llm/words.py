@@ -17,20 +17,26 @@ PUNCTUATION = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *rang
 #: Bytes hashed at once, which bounds the working memory; only a longer single word exceeds it.
 CHUNK = 1 << 19
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
-@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(BASE, 2 * CHUNK), _powers(INVERSE, 2 * CHUNK)
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the hash base and of its inverse, modulo 2^64."""
-    size = 1 << max(n, CHUNK).bit_length()
-    return _powers(BASE, size)[:n], _powers(pow(BASE, -1, 1 << 64), size)[:n]
+    """The first n powers of the hash base and of its inverse, modulo 2^64. Only the usual number of them is kept."""
+    if n <= 2 * CHUNK:
+        return tuple(x[:n] for x in _usual_powers())
+    return _powers(BASE, n), _powers(INVERSE, n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
