@@ -20,7 +20,7 @@ PERCENT = 85
 #: Documents whose signatures one task compares.
 RANGE_DOCS = 2000
 #: Sets compared with each other in one task are at most about twice as many.
-BLOCK_SETS = 1500
+BLOCK_SETS = 800
 #: Candidate sets, of three numbers each, that may go to every task instead of moving all texts to them.
 BROADCAST_SETS = 500_000
 #: Bits of a shingle's hash; the others number the texts of a batch.
