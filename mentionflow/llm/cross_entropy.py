@@ -3,115 +3,173 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionflow.llm.words import small_batches, text_bytes
+from mentionflow.llm.storage import stored
+from mentionflow.llm.words import BLANKS, mix, small_batches, split_words
 from mentionflow.sources.tables import read_table
 
-#: Tokens are UTF-8 bytes in this many classes, so that a model of three-token runs has a fixed size.
-VOCABULARY = 128
 #: How many observations the lower-order estimate counts for.
 PRIOR = 20.0
-#: Bytes of text counted or scored at once.
-BLOCK = 1 << 21
-
-
-def vocabulary() -> np.ndarray:
-    """The class of each byte: letters without case, other ASCII as it is, and the bytes of all other
-    characters in places that this leaves free, first bytes among the capitals, later ones among the control characters."""
-    table = np.arange(256)
-    table[65:91] += 32
-    table[128:192] = np.arange(64) % 32
-    table[192:] = 65 + np.arange(64) % 26
-    return table
-
-
-def text_runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first text, text after the last, runs, bounds) for blocks of whole texts: the number of each token
-    with its two predecessors, where a text begins after two line ends."""
-    data, bounds = text_bytes(column)
-    classes = vocabulary().astype(np.int32)
-    low = 0
-    while low < len(column):
-        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + BLOCK, "right")) - 1)
-        part, starts = classes[data[bounds[low] : bounds[high]]], bounds[low : high + 1] - bounds[low]
-        first = starts[:-1][np.diff(starts) > 0]
-        one, two = np.full(len(part), 10, np.int32), np.full(len(part), 10, np.int32)
-        one[1:] = part[:-1]
-        one[first] = 10
-        two[1:] = one[:-1]
-        two[first] = 10
-        yield low, high, (two * VOCABULARY + one) * VOCABULARY + part, starts
-        low = high
-
-
-def run_counts(docs: DataFrame) -> DataFrame:
-    """(run, background, target): how often three-token runs occur in all documents and in those with a true `is_target`."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: The word that closes every text and comes before its first.
+END = np.uint64(0)
+#: Words of text whose counts one task adds up.
+RANGE_WORDS = 1 << 22
+
+
+@dataclass
+class Block:
+    """Some documents' words as numbers in a list of distinct words, with END after each text that has any."""
+
+    doc_ids: pa.Array
+    is_target: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+    tokens: np.ndarray
+
+    @classmethod
+    def of_texts(cls, batch: pa.RecordBatch) -> Block:
+        found = split_words(batch.column("text"), BLANKS)
+        sizes = np.diff(found.bounds)
+        words, tokens = np.unique(np.insert(found.hashes, found.bounds[1:][sizes > 0], END), return_inverse=True)
+        return cls(batch.column("doc_id"), batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool), sizes, words, tokens)
+
+    @classmethod
+    def of_row(cls, rows: pa.RecordBatch | pa.Table, k: int) -> Block:
+        ids, *others = (rows.column(c)[k].values for c in ("doc_ids", "is_target", "sizes", "words", "tokens"))
+        is_target, sizes, words, tokens = (x.to_numpy(zero_copy_only=False) for x in others)
+        return cls(ids, is_target.astype(bool), sizes, words.view(np.uint64), tokens.astype(np.int64))
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Where the texts that have words begin among the tokens."""
+        lengths = self.sizes[self.sizes > 0] + 1
+        return np.cumsum(lengths) - lengths
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of neighbours, as the numbers of both words, and the pair that each token ends."""
+        before = np.roll(self.tokens, 1)
+        before[self.starts] = np.searchsorted(self.words, END)
+        codes, at = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
+        return codes // max(1, len(self.words)), codes % max(1, len(self.words)), at
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """A hash for each distinct word, then for each distinct pair."""
+        first, second, _ = self.pairs
+        return np.concatenate([mix(self.words + np.uint64(1)), mix(mix(self.words[first]) * np.uint64(3) + self.words[second])])
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key occurs in all documents of the block and in its target documents."""
+        chosen = np.repeat(self.is_target[self.sizes > 0], self.sizes[self.sizes > 0] + 1)
+        n, (first, _, at) = len(self.words), self.pairs
+        count = lambda keep: np.concatenate([np.bincount(self.tokens[keep], minlength=n), np.bincount(at[keep], minlength=len(first))])
+        return count(slice(None)), count(chosen)
+
+    def losses(self, counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The background's and the target's mean loss in nats per token of each text that has words.
+
+        `counts` has both models' counts of each key in the corpus, `totals` those of all tokens. Pairs fall back on single
+        words where they were seen too rarely, and the target's words on the background's, so both know the same words.
+        """
+        n, (first, second, at) = len(self.words), self.pairs
+        lengths, out, word = self.sizes[self.sizes > 0] + 1, [], 0.0
+        for count, total, prior in zip(counts, totals, (0.0, PRIOR)):
+            word = (count[:n] + prior * word) / (total + prior)
+            pair = (count[n:] + PRIOR * word[second]) / (count[:n][first] + PRIOR)
+            out.append(np.add.reduceat(-np.log(pair)[at], self.starts) / lengths if len(lengths) else np.empty(0))
+        return out[0], out[1]
+
+
+def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """The fields of a Block in each row, for (doc_id, text, is_target)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            wanted = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-            for low, high, runs, starts in text_runs(batch.column("text")):
-                every = np.bincount(runs, minlength=VOCABULARY**3)
-                some = np.bincount(runs[np.repeat(wanted[low:high], np.diff(starts))], minlength=VOCABULARY**3)
-                seen = np.flatnonzero(every)
-                yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(every[seen]), pa.array(some[seen])], ["run", "background", "target"])
+            block = Block.of_texts(batch)
+            columns = {
+                "doc_ids": (block.doc_ids, None), "is_target": (block.is_target, None), "sizes": (block.sizes, pa.int32()),
+                "words": (block.words.view(np.int64), None), "tokens": (block.tokens, pa.int32()),
+            }
+            yield pa.RecordBatch.from_arrays([_lists(x, np.array([0, len(x)]), kind) for x, kind in columns.values()], list(columns))
 
-    columns = docs.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    counts = columns.mapInArrow(count, "run long, background long, target long")
-    return counts.groupBy("run").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    fields = f"doc_ids array<{kind}>, is_target array<boolean>, sizes array<int>, words array<bigint>, tokens array<int>"
+    return docs.mapInArrow(read, fields).withColumn("block", F.monotonically_increasing_id())
 
 
-def token_losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in nats of each token after its two predecessors, by counts of three-token runs.
+def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
+    """(block, part, background, target): the corpus's counts of each block's keys, in ascending order of the keys.
 
-    Longer contexts fall back on shorter ones where they were seen too rarely.
+    Keys are dealt to tasks by ranges. A block sends each of its keys once, however often it occurs
+    there, so a very common word doesn't gather in one place.
     """
-    three = counts.reshape((VOCABULARY,) * 3).astype(float)
-    two, one = three.sum(0), three.sum((0, 1))
-    chance = (one + 1) / (one.sum() + VOCABULARY)
-    chance = (two + PRIOR * chance) / (two.sum(1, keepdims=True) + PRIOR)
-    chance = (three + PRIOR * chance) / (three.sum(2, keepdims=True) + PRIOR)
-    return -np.log(chance).ravel().astype(np.float32)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, number in enumerate(batch.column("block")):
+                block = Block.of_row(batch, k)
+                order = np.argsort(block.keys)
+                keys = block.keys[order]
+                part = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+                cuts = np.append(np.flatnonzero(np.diff(part, prepend=np.uint64(ranges))), len(keys))
+                every, some = (_lists(count[order], cuts, pa.int64()) for count in block.counts())
+                columns = [pa.repeat(number, len(cuts) - 1), pa.array(part[cuts[:-1]].astype(np.int64)), _lists(keys.view(np.int64), cuts, pa.int64()), every, some]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "part", "keys", "background", "target"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        keys, *counts = (table.column(c).combine_chunks() for c in ("keys", "background", "target"))
+        cuts = np.append(0, np.cumsum(keys.value_lengths().to_numpy()))
+        distinct, at = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+        sums = [np.bincount(at, count.flatten().to_numpy(), len(distinct))[at].astype(np.int64) for count in counts]
+        return pa.table({"block": table["block"], "part": table["part"], "background": _lists(sums[0], cuts, pa.int64()), "target": _lists(sums[1], cuts, pa.int64())})
+
+    counts = "background array<bigint>, target array<bigint>"
+    sent = blocks.mapInArrow(send, f"block long, part long, keys array<bigint>, {counts}")
+    return sent.groupBy("part").applyInArrow(add_up, f"block long, part long, {counts}")
 
 
 def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Score every document against the documents named in `targets` (doc_id).
 
-    Two models of the same vocabulary are counted, one over the target documents and one over all.
-    Returns doc_id, n_tokens, the mean loss per token by each model (`target_loss`,
-    `background_loss`) and their difference `score`: the lower, the more a document resembles the
-    targets. Texts without tokens have null losses. Counts have at most 128^3 runs, whatever the
-    size of the corpus, and are the only thing that reaches the driver.
+    Two models of word pairs with the same vocabulary are counted, one over the target documents and
+    one over all. Words are what white space separates, without case. Returns doc_id, n_tokens (words),
+    the mean loss per word by each model (`target_loss`, `background_loss`) and their difference
+    `score`: the lower, the more a document resembles the targets. The end of a text counts as a word
+    in the means. Texts without words, or null, have null losses. Rows with the same doc_id are scored one by one.
+
+    The counts stay distributed: each block of documents asks for those of its own words and pairs.
     """
     chosen = targets.select("doc_id").dropna().distinct().withColumn("is_target", F.lit(True))
-    counts = run_counts(docs.select("doc_id", "text").join(chosen, "doc_id", "left")).toArrow()
-    losses = []
-    for model in ("target", "background"):
-        dense = np.zeros(VOCABULARY**3)
-        dense[counts["run"].to_numpy()] = counts[model].to_numpy()
-        losses.append(token_losses(dense))
-    shared = docs.sparkSession.sparkContext.broadcast(losses)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            sums, sizes = np.zeros((2, len(batch))), np.zeros(len(batch), np.int64)
-            for low, high, runs, starts in text_runs(batch.column("text")):
-                sizes[low:high] = np.diff(starts)
-                filled = np.flatnonzero(sizes[low:high])
-                for k, loss in enumerate(shared.value):
-                    if len(filled):
-                        sums[k, low + filled] = np.add.reduceat(loss[runs], starts[:-1][filled], dtype=float)
-            empty = sizes == 0
-            target, background = (pa.array(x / np.maximum(sizes, 1), mask=empty) for x in sums)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), target, background], ["doc_id", "n_tokens", "target_loss", "background_loss"])
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    blocks = stored(text_blocks(marked.select("doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))), "blocks")
+    sizes = blocks.select(F.explode(F.arrays_zip("sizes", "is_target")).alias("text")).select((F.col("text.sizes") + 1).alias("n"), "text.is_target").where("n > 1")
+    totals = [x or 0 for x in sizes.agg(F.sum("n"), F.sum(F.when(F.col("is_target"), F.col("n")))).first()]
+    counts = corpus_counts(blocks, 1 + totals[0] // RANGE_WORDS)
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        block, answers = Block.of_row(left, 0), right.sort_by("part")
+        found = np.empty((2, len(block.keys)))
+        found[:, np.argsort(block.keys)] = [answers[c].combine_chunks().flatten().to_numpy() for c in ("background", "target")]
+        background, target = np.zeros((2, len(block.sizes)))
+        background[block.sizes > 0], target[block.sizes > 0] = block.losses(found, totals)
+        empty = block.sizes == 0
+        return pa.table({"doc_id": block.doc_ids, "n_tokens": pa.array(block.sizes, pa.int64()), "target_loss": pa.array(target, mask=empty), "background_loss": pa.array(background, mask=empty)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double")
+    scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 

@@ -1,6 +1,7 @@
 """Contamination, quality rules, quality ranking, cross-entropy, page text and archives."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from mentionflow.llm import contamination as search
-from mentionflow.llm.cross_entropy import cross_entropy_difference
+from mentionflow.llm.cross_entropy import PRIOR, cross_entropy_difference
 from mentionflow.llm.line_frequency import apply_quality_rules
 from mentionflow.llm.page_text import extract_text
 from mentionflow.llm.quality import quality_scores
@@ -81,6 +82,24 @@ def test_documents_like_the_targets_score_lower(spark):
     assert scores[50].score is None and scores[50].n_tokens == 0
 
 
+def test_losses_follow_from_counts_of_words_and_pairs(spark):
+    texts = ["a b A c", "b a", None, " \n", "c c c c", "a b a c", "d"]
+    docs = spark.createDataFrame([(i, text, "", "") for i, text in enumerate(texts)], DOCS).repartition(3)
+    found = {r.doc_id: r for r in cross_entropy_difference(docs, spark.createDataFrame([(0,), (4,)], "doc_id long")).collect()}
+    runs = {i: ["", *(text or "").lower().split(), ""] for i, text in enumerate(texts) if (text or "").split()}
+    words, pairs = ([Counter(x for i in ids for x in part(runs[i])) for ids in (runs, (0, 4))] for part in (lambda run: run[1:], lambda run: zip(run, run[1:])))
+    assert sorted(found) == list(range(len(texts))) and found[2].score is None and found[3].score is None
+    for i, run in runs.items():
+        background = target = 0.0
+        for pair in zip(run, run[1:]):
+            word = words[0][pair[1]] / words[0].total()
+            background -= math.log((pairs[0][pair] + PRIOR * word) / (words[0][pair[0]] + PRIOR))
+            word = (words[1][pair[1]] + PRIOR * word) / (words[1].total() + PRIOR)
+            target -= math.log((pairs[1][pair] + PRIOR * word) / (words[1][pair[0]] + PRIOR))
+        assert found[i].n_tokens == len(run) - 2
+        assert (found[i].background_loss, found[i].target_loss) == pytest.approx((background / (len(run) - 1), target / (len(run) - 1)))
+
+
 def test_page_text(spark):
     html = (
         "<head><title>T</title></head><nav><a href=x>Home</a></nav><div class='ad'>Buy now, it is cheap!</div><article><h1>Big &amp; small</h1>"
