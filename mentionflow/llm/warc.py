@@ -19,6 +19,8 @@ MAGIC = "WARC/1.1\r\n"
 LEAST_SHARED = 100
 #: Bytes of an archive that one task reads. Each such block costs the cluster about 200 broadcast bytes.
 BLOCK_BYTES = 32 << 20
+#: Bytes that a task hands to Python at once.
+BATCH_BYTES = 4 << 20
 LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 #: WARC header of each field of RECORD that is taken over as it is.
@@ -155,6 +157,7 @@ def read_archives(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES
     reader = spark.newSession()  # holds the block size, so that both scans split the files alike
     for key, value in {"maxPartitionBytes": block_bytes, "openCostInBytes": 1 << 20, "minPartitionNum": 1}.items():
         reader.conf.set(f"spark.sql.files.{key}", str(value))
+    reader.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     meta = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
     parts = reader.read.option("lineSep", MAGIC).text(path).select(F.col("value").cast("binary").alias("value"), *meta)
 
