@@ -12,161 +12,156 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.storage import stored
-from mentionflow.llm.words import BLANKS, mix, small_batches, split_words
+from mentionflow.llm.words import BLANKS, small_batches, split_words
 from mentionflow.sources.tables import read_table
 
+#: Both models know words by one of so many classes of their hashes. Class 0 is the end of a text, which also comes before its first word.
+VOCABULARY = 1 << 16
 #: How many observations the lower-order estimate counts for.
 PRIOR = 20.0
-#: The word that closes every text and comes before its first.
-END = np.uint64(0)
-#: Words of text whose counts one task adds up.
-RANGE_WORDS = 1 << 22
+#: Documents whose distinct pairs are counted together before they are sent.
+BLOCK_DOCS = 1000
+#: Words of text whose pairs one task adds up.
+RANGE_WORDS = 1 << 21
+#: An odd factor spreads pairs over all 32-bit numbers, one to one.
+SPREAD = np.uint32(0x9E3779B1)
 
 
 @dataclass
 class Block:
-    """Some documents' words as numbers in a list of distinct words, with END after each text that has any."""
+    """Some documents' words, one text after another, with an end after each text that has any."""
 
     doc_ids: pa.Array
     is_target: np.ndarray
     sizes: np.ndarray
     words: np.ndarray
-    tokens: np.ndarray
-
-    @classmethod
-    def of_texts(cls, batch: pa.RecordBatch) -> Block:
-        found = split_words(batch.column("text"), BLANKS)
-        sizes = np.diff(found.bounds)
-        words, tokens = np.unique(np.insert(found.hashes, found.bounds[1:][sizes > 0], END), return_inverse=True)
-        return cls(batch.column("doc_id"), batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool), sizes, words, tokens)
 
     @classmethod
     def of_row(cls, rows: pa.RecordBatch | pa.Table, k: int) -> Block:
-        ids, *others = (rows.column(c)[k].values for c in ("doc_ids", "is_target", "sizes", "words", "tokens"))
-        is_target, sizes, words, tokens = (x.to_numpy(zero_copy_only=False) for x in others)
-        return cls(ids, is_target.astype(bool), sizes, words.view(np.uint64), tokens.astype(np.int64))
+        ids, is_target, sizes = (rows.column(c)[k].values for c in ("doc_ids", "is_target", "sizes"))
+        return cls(ids, is_target.to_numpy(zero_copy_only=False).astype(bool), sizes.to_numpy(), np.frombuffer(rows.column("words")[k].as_py(), np.uint16))
 
     @cached_property
-    def starts(self) -> np.ndarray:
-        """Where the texts that have words begin among the tokens."""
-        lengths = self.sizes[self.sizes > 0] + 1
-        return np.cumsum(lengths) - lengths
+    def lengths(self) -> np.ndarray:
+        """Words and end of each text that has words."""
+        return self.sizes[self.sizes > 0] + 1
 
     @cached_property
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pairs of neighbours, as the numbers of both words, and the pair that each token ends."""
-        before = np.roll(self.tokens, 1)
-        before[self.starts] = np.searchsorted(self.words, END)
-        codes, at = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        return codes // max(1, len(self.words)), codes % max(1, len(self.words)), at
+    def pairs(self) -> np.ndarray:
+        """For each word, the number of the pair that it makes with the word before it."""
+        before = np.roll(self.words, 1).astype(np.uint32)  # the end of one text stands before the next, and the last before the first
+        return (before * np.uint32(VOCABULARY) + self.words) * SPREAD
 
     @cached_property
-    def keys(self) -> np.ndarray:
-        """A hash for each distinct word, then for each distinct pair."""
-        first, second, _ = self.pairs
-        return np.concatenate([mix(self.words + np.uint64(1)), mix(mix(self.words[first]) * np.uint64(3) + self.words[second])])
-
-    def counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often each key occurs in all documents of the block and in its target documents."""
-        chosen = np.repeat(self.is_target[self.sizes > 0], self.sizes[self.sizes > 0] + 1)
-        n, (first, _, at) = len(self.words), self.pairs
-        count = lambda keep: np.concatenate([np.bincount(self.tokens[keep], minlength=n), np.bincount(at[keep], minlength=len(first))])
-        return count(slice(None)), count(chosen)
-
-    def losses(self, counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The background's and the target's mean loss in nats per token of each text that has words.
-
-        `counts` has both models' counts of each key in the corpus, `totals` those of all tokens. Pairs fall back on single
-        words where they were seen too rarely, and the target's words on the background's, so both know the same words.
-        """
-        n, (first, second, at) = len(self.words), self.pairs
-        lengths, out, word = self.sizes[self.sizes > 0] + 1, [], 0.0
-        for count, total, prior in zip(counts, totals, (0.0, PRIOR)):
-            word = (count[:n] + prior * word) / (total + prior)
-            pair = (count[n:] + PRIOR * word[second]) / (count[:n][first] + PRIOR)
-            out.append(np.add.reduceat(-np.log(pair)[at], self.starts) / lengths if len(lengths) else np.empty(0))
-        return out[0], out[1]
-
-
-def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
+    def in_target(self) -> np.ndarray:
+        """Whether each word is in a target document."""
+        return np.repeat(self.is_target[self.sizes > 0], self.lengths)
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
     """The fields of a Block in each row, for (doc_id, text, is_target)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            block = Block.of_texts(batch)
-            columns = {
-                "doc_ids": (block.doc_ids, None), "is_target": (block.is_target, None), "sizes": (block.sizes, pa.int32()),
-                "words": (block.words.view(np.int64), None), "tokens": (block.tokens, pa.int32()),
-            }
-            yield pa.RecordBatch.from_arrays([_lists(x, np.array([0, len(x)]), kind) for x, kind in columns.values()], list(columns))
+        for batch in small_batches(batches, BLOCK_DOCS):
+            found = split_words(batch.column("text"), BLANKS)
+            sizes = np.diff(found.bounds)
+            classes = 1 + (found.hashes >> np.uint64(32)) * np.uint64(VOCABULARY - 1) // np.uint64(1 << 32)
+            words = np.insert(classes.astype(np.uint16), found.bounds[1:][sizes > 0], 0)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), x) for x in (batch.column("doc_id"), batch.column("is_target"), pa.array(sizes))]
+            yield pa.RecordBatch.from_arrays([*lists, pa.array([words.tobytes()])], ["doc_ids", "is_target", "sizes", "words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    fields = f"doc_ids array<{kind}>, is_target array<boolean>, sizes array<int>, words array<bigint>, tokens array<int>"
-    return docs.mapInArrow(read, fields).withColumn("block", F.monotonically_increasing_id())
+    blocks = docs.mapInArrow(read, f"doc_ids array<{kind}>, is_target array<boolean>, sizes array<bigint>, words binary")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
-    """(block, part, background, target): the corpus's counts of each block's keys, in ascending order of the keys.
+def word_counts(blocks: DataFrame) -> np.ndarray:
+    """How often each class of words occurs in all documents and in the target documents: two rows of VOCABULARY counts."""
 
-    Keys are dealt to tasks by ranges. A block sends each of its keys once, however often it occurs
-    there, so a very common word doesn't gather in one place.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, VOCABULARY), np.int64)
+        for batch in batches:
+            for k in range(len(batch)):
+                block = Block.of_row(batch, k)
+                sums += [np.bincount(words, minlength=VOCABULARY) for words in (block.words, block.words[block.in_target])]
+        seen = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, sums[0][seen], sums[1][seen])], ["word", "background", "target"])
+
+    counts = blocks.mapInArrow(count, "word long, background long, target long").groupBy("word")
+    found = counts.agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow()
+    out = np.zeros((2, VOCABULARY))
+    out[:, found["word"].to_numpy()] = [found["background"].to_numpy(), found["target"].to_numpy()]
+    return out
+
+
+def pair_counts(blocks: DataFrame, ranges: int) -> DataFrame:
+    """(block, part, background, target): the corpus's counts of each block's distinct pairs, in ascending order.
+
+    Pairs are dealt to tasks by ranges of their numbers. A block sends each of its pairs once, however
+    often it occurs there, so a very common pair doesn't gather in one place. Counts are packed as 32-bit numbers.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, number in enumerate(batch.column("block")):
                 block = Block.of_row(batch, k)
-                order = np.argsort(block.keys)
-                keys = block.keys[order]
-                part = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-                cuts = np.append(np.flatnonzero(np.diff(part, prepend=np.uint64(ranges))), len(keys))
-                every, some = (_lists(count[order], cuts, pa.int64()) for count in block.counts())
-                columns = [pa.repeat(number, len(cuts) - 1), pa.array(part[cuts[:-1]].astype(np.int64)), _lists(keys.view(np.int64), cuts, pa.int64()), every, some]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "part", "keys", "background", "target"])
+                pairs, at, every = np.unique(block.pairs, return_inverse=True, return_counts=True)
+                some = np.bincount(at[block.in_target], minlength=len(pairs))
+                part = (pairs.astype(np.uint64) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                first = np.flatnonzero(np.diff(part, prepend=-1))
+                packed = [[x.tobytes() for x in np.split(values.astype(np.uint32), first[1:])] if len(first) else [] for values in (pairs, every, some)]
+                columns = [pa.repeat(number, len(first)), pa.array(part[first]), *(pa.array(x, pa.binary()) for x in packed)]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "part", "pairs", "background", "target"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        keys, *counts = (table.column(c).combine_chunks() for c in ("keys", "background", "target"))
-        cuts = np.append(0, np.cumsum(keys.value_lengths().to_numpy()))
-        distinct, at = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-        sums = [np.bincount(at, count.flatten().to_numpy(), len(distinct))[at].astype(np.int64) for count in counts]
-        return pa.table({"block": table["block"], "part": table["part"], "background": _lists(sums[0], cuts, pa.int64()), "target": _lists(sums[1], cuts, pa.int64())})
+        pairs, *counts = ([np.frombuffer(x, np.uint32) for x in table[c].to_pylist()] for c in ("pairs", "background", "target"))
+        cuts = np.cumsum([len(x) for x in pairs])[:-1]
+        distinct, at = np.unique(np.concatenate(pairs), return_inverse=True)
+        sums = (np.bincount(at, np.concatenate(count), len(distinct)).astype(np.float32)[at] for count in counts)
+        background, target = (pa.array([x.tobytes() for x in np.split(values, cuts)], pa.binary()) for values in sums)
+        return pa.table({"block": table["block"], "part": table["part"], "background": background, "target": target})
 
-    counts = "background array<bigint>, target array<bigint>"
-    sent = blocks.mapInArrow(send, f"block long, part long, keys array<bigint>, {counts}")
-    return sent.groupBy("part").applyInArrow(add_up, f"block long, part long, {counts}")
+    sent = blocks.mapInArrow(send, "block long, part long, pairs binary, background binary, target binary")
+    return sent.groupBy("part").applyInArrow(add_up, "block long, part long, background binary, target binary")
 
 
 def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Score every document against the documents named in `targets` (doc_id).
 
     Two models of word pairs with the same vocabulary are counted, one over the target documents and
-    one over all. Words are what white space separates, without case. Returns doc_id, n_tokens (words),
-    the mean loss per word by each model (`target_loss`, `background_loss`) and their difference
-    `score`: the lower, the more a document resembles the targets. The end of a text counts as a word
-    in the means. Texts without words, or null, have null losses. Rows with the same doc_id are scored one by one.
+    one over all. Words are what white space separates, without case; rare ones may share a class with
+    others. Pairs fall back on single words where they were seen too rarely, and the target's words on
+    the background's.
+
+    Returns doc_id, n_tokens (words), the mean loss in nats per word by each model (`target_loss`,
+    `background_loss`) and their difference `score`: the lower, the more a document resembles the
+    targets. The end of a text counts as a word in the means. Texts without words, or null, have null
+    losses. Rows with the same doc_id are scored one by one.
 
-    The counts stay distributed: each block of documents asks for those of its own words and pairs.
+    Only the counts of single words, at most VOCABULARY, reach Spark's driver. Those of pairs grow with the
+    corpus and stay distributed: each block of documents asks for those of its own pairs.
     """
     chosen = targets.select("doc_id").dropna().distinct().withColumn("is_target", F.lit(True))
     marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
     blocks = stored(text_blocks(marked.select("doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))), "blocks")
-    sizes = blocks.select(F.explode(F.arrays_zip("sizes", "is_target")).alias("text")).select((F.col("text.sizes") + 1).alias("n"), "text.is_target").where("n > 1")
-    totals = [x or 0 for x in sizes.agg(F.sum("n"), F.sum(F.when(F.col("is_target"), F.col("n")))).first()]
-    counts = corpus_counts(blocks, 1 + totals[0] // RANGE_WORDS)
+    words = word_counts(blocks)
+    totals = words.sum(1)
+    chances = [words[0] / max(1, totals[0])]
+    chances.append((words[1] + PRIOR * chances[0]) / (totals[1] + PRIOR))
+    counts = pair_counts(blocks, 1 + int(totals[0]) // RANGE_WORDS)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         block, answers = Block.of_row(left, 0), right.sort_by("part")
-        found = np.empty((2, len(block.keys)))
-        found[:, np.argsort(block.keys)] = [answers[c].combine_chunks().flatten().to_numpy() for c in ("background", "target")]
-        background, target = np.zeros((2, len(block.sizes)))
-        background[block.sizes > 0], target[block.sizes > 0] = block.losses(found, totals)
-        empty = block.sizes == 0
-        return pa.table({"doc_id": block.doc_ids, "n_tokens": pa.array(block.sizes, pa.int64()), "target_loss": pa.array(target, mask=empty), "background_loss": pa.array(background, mask=empty)})
+        filled, before = block.sizes > 0, np.roll(block.words, 1)
+        at = np.unique(block.pairs, return_inverse=True)[1]
+        losses = np.zeros((2, len(filled)))
+        if filled.any():
+            for k, model in enumerate(("background", "target")):
+                pairs = np.frombuffer(b"".join(answers[model].to_pylist()), np.float32)[at]
+                loss = -np.log((pairs + PRIOR * chances[k][block.words]) / (words[k][before] + PRIOR))
+                losses[k, filled] = np.add.reduceat(loss, np.cumsum(block.lengths) - block.lengths) / block.lengths
+        background, target = (pa.array(x, mask=~filled) for x in losses)
+        return pa.table({"doc_id": block.doc_ids, "n_tokens": block.sizes, "target_loss": target, "background_loss": background})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double")
