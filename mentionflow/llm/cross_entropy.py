@@ -38,8 +38,11 @@ class Block:
 
     @classmethod
     def of_row(cls, rows: pa.RecordBatch | pa.Table, k: int) -> Block:
-        ids, is_target, sizes = (rows.column(c)[k].values for c in ("doc_ids", "is_target", "sizes"))
-        return cls(ids, is_target.to_numpy(zero_copy_only=False).astype(bool), sizes.to_numpy(), np.frombuffer(rows.column("words")[k].as_py(), np.uint16))
+        ids, sizes = (rows.column(c)[k].values for c in ("doc_ids", "sizes"))
+        is_target = np.zeros(len(ids), bool)
+        if "targets" in rows.schema.names:
+            is_target[rows.column("targets")[k].as_py() or []] = True
+        return cls(ids, is_target, sizes.to_numpy(), np.frombuffer(rows.column("words")[k].as_py(), np.uint16))
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -59,7 +62,7 @@ class Block:
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """The fields of a Block in each row, for (doc_id, text, is_target)."""
+    """(doc_ids, sizes, words, block): the documents in blocks of BLOCK_DOCS at most, and a number for each block."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BLOCK_DOCS):
@@ -67,14 +70,21 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             sizes = np.diff(found.bounds)
             classes = 1 + (found.hashes >> np.uint64(32)) * np.uint64(VOCABULARY - 1) // np.uint64(1 << 32)
             words = np.insert(classes.astype(np.uint16), found.bounds[1:][sizes > 0], 0)
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), x) for x in (batch.column("doc_id"), batch.column("is_target"), pa.array(sizes))]
-            yield pa.RecordBatch.from_arrays([*lists, pa.array([words.tobytes()])], ["doc_ids", "is_target", "sizes", "words"])
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), x) for x in (batch.column("doc_id"), pa.array(sizes))]
+            yield pa.RecordBatch.from_arrays([*lists, pa.array([words.tobytes()])], ["doc_ids", "sizes", "words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = docs.mapInArrow(read, f"doc_ids array<{kind}>, is_target array<boolean>, sizes array<bigint>, words binary")
+    blocks = docs.select("doc_id", "text").mapInArrow(read, f"doc_ids array<{kind}>, sizes array<bigint>, words binary")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def with_targets(blocks: DataFrame, targets: DataFrame) -> DataFrame:
+    """The blocks with `targets`, the places of target documents in each. Only ids are moved to find them, not texts."""
+    places = blocks.select("block", F.posexplode("doc_ids").alias("at", "doc_id"))
+    found = places.join(targets.select("doc_id"), "doc_id", "left_semi").groupBy("block").agg(F.collect_list("at").alias("targets"))
+    return blocks.join(stored(found, "targets"), "block", "left")
+
+
 def word_counts(blocks: DataFrame) -> np.ndarray:
     """How often each class of words occurs in all documents and in the target documents: two rows of VOCABULARY counts."""
 
@@ -141,14 +151,13 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame) -> DataFrame:
     Only the counts of single words, at most VOCABULARY, reach Spark's driver. Those of pairs grow with the
     corpus and stay distributed: each block of documents asks for those of its own pairs.
     """
-    chosen = targets.select("doc_id").dropna().distinct().withColumn("is_target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
-    blocks = stored(text_blocks(marked.select("doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))), "blocks")
-    words = word_counts(blocks)
+    blocks = stored(text_blocks(docs), "blocks")
+    marked = with_targets(blocks, targets)
+    words = word_counts(marked)
     totals = words.sum(1)
     chances = [words[0] / max(1, totals[0])]
     chances.append((words[1] + PRIOR * chances[0]) / (totals[1] + PRIOR))
-    counts = pair_counts(blocks, 1 + int(totals[0]) // RANGE_WORDS)
+    counts = pair_counts(marked, 1 + int(totals[0]) // RANGE_WORDS)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         block, answers = Block.of_row(left, 0), right.sort_by("part")
