@@ -114,7 +114,8 @@ def candidate_edges(docs: DataFrame) -> DataFrame:
             shares = np.linspace(0, len(edges), ranges + 1).astype(np.int32)
             share = lambda values: pa.ListArray.from_arrays(pa.array(shares), pa.array(values, pa.int64()))
             columns = [pa.array(range(ranges), pa.int64()), cut(keys.view(np.int64)), cut(heads), share(edges[:, 0]), share(edges[:, 1])]
-            yield pa.RecordBatch.from_arrays(columns, ["range", "keys", "heads", "src", "dst"])
+            lists = pa.RecordBatch.from_arrays(columns, ["range", "keys", "heads", "src", "dst"])
+            yield lists.filter(pa.array((np.diff(cuts) > 0) | (np.diff(shares) > 0)))
 
     def meet(table: pa.Table) -> pa.Table:
         keys, heads, src, dst = (table[c].combine_chunks().flatten().to_numpy() for c in ("keys", "heads", "src", "dst"))
