@@ -21,6 +21,8 @@ PERCENT = 85
 RANGE_DOCS = 2000
 #: Sets compared with each other in one task are at most about twice as many.
 BLOCK_SETS = 800
+#: Pairs of sets with a common shingle that are counted at once.
+PAIRS = 500_000
 #: Candidate sets, of three numbers each, that may go to every task instead of moving all texts to them.
 BROADCAST_SETS = 500_000
 #: Bits of a shingle's hash; the others number the texts of a batch.
@@ -135,9 +137,9 @@ def verified_links(sizes: np.ndarray, tokens: list[np.ndarray]) -> np.ndarray:
     owner, starts = owner[order], np.append(0, np.cumsum(members))
     common = np.zeros((n, n), np.float32)
     for count in range(2, 17):  # shingles of few sets: count their pairs
-        rows = owner[starts[:-1][members == count][:, None] + np.arange(count)]
-        if len(rows):
-            a, b = np.triu_indices(count, 1)
+        first, (a, b) = starts[:-1][members == count], np.triu_indices(count, 1)
+        for low in range(0, len(first), PAIRS // len(a)):
+            rows = owner[first[low : low + PAIRS // len(a), None] + np.arange(count)]
             pairs, times = np.unique(rows[:, a] * n + rows[:, b], return_counts=True)
             common.ravel()[pairs] += times
     common += common.T
@@ -171,7 +173,7 @@ def linked_sets(docs: DataFrame, groups: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(F.broadcast(groups) if few else groups, "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens, bounds = shingle_sets(batch.column("text"))
             sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("candidates"), sets], ["set_id", "candidates", "tokens"])
