@@ -24,8 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    firsts = near_copies(docs).where("doc_id = component_id")
+    """The document with the smallest id of each group of near copies: texts that share 80 % of their runs of five words."""
+    firsts = near_copies(docs, width=5, percent=80).where("doc_id = component_id")
     return docs.join(firsts.select("doc_id"), "doc_id", "left_semi")
 
 

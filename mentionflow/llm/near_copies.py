@@ -14,8 +14,9 @@ from mentionflow.llm.words import BLANKS, mix, shingle_hashes, small_batches, sp
 from mentionflow.operators.graph import connected_components
 from mentionflow.sources.tables import read_table
 
+#: Words in a shingle, unless a caller asks for another number.
 SHINGLE = 4
-#: Texts link when PERCENT of the shingles that either has are in both.
+#: Texts link when so many percent of the shingles that either has are in both, unless a caller asks for another share.
 PERCENT = 85
 #: Documents whose signatures one task compares.
 RANGE_DOCS = 2000
@@ -30,7 +31,7 @@ TOKEN_BITS = np.uint64(48)
 TOKEN = (np.uint64(1) << TOKEN_BITS) - np.uint64(1)
 
 
-def shingle_sets(column: pa.Array, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts as ascending 48-bit hashes, and the bounds of each text's."""
     runs = shingle_hashes(split_words(column, BLANKS), width)
     owner = np.repeat(np.arange(len(column), dtype=np.uint64), np.diff(runs.bounds))
@@ -45,15 +46,15 @@ def digests(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def size_classes(largest: int) -> np.ndarray:
+def size_classes(largest: int, percent: int) -> np.ndarray:
     """Lower bounds of classes of set sizes such that linked sets are in one class or in neighbouring ones."""
     out = [1]
     while out[-1] <= largest:
-        out.append(out[-1] * 100 // PERCENT + 1)
-    return np.array([*out, out[-1] * 100 // PERCENT + 1])
+        out.append(out[-1] * 100 // percent + 1)
+    return np.array([*out, out[-1] * 100 // percent + 1])
 
 
-def signatures(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, signature) pairs such that linked texts with different sets have a signature in common.
 
     Hashes are cut into more classes than linked sets can have differences, so some class holds the
@@ -62,14 +63,14 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     for empty ones; a set with more empty classes than these has them as signatures, too.
     """
     sizes = np.diff(bounds)
-    steps = size_classes(int(sizes.max(initial=1)))
+    steps = size_classes(int(sizes.max(initial=1)), percent)
     own = np.searchsorted(steps, sizes, "right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
     found = []
     for back in (0, 1):
         tag = own - back
         top = steps[np.maximum(tag, 0) + 1] - 1
-        differences = (top + top * 100 // PERCENT) * (100 - PERCENT) // (100 + PERCENT)
+        differences = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
         spare = differences // 16
         classes = differences + 1 + spare
         use = (sizes > 0) & (tag >= 0)
@@ -97,7 +98,7 @@ def _stars(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], sets[first], np.unique(np.stack([sets[other], heads[other]], 1), axis=0)
 
 
-def candidate_edges(docs: DataFrame) -> DataFrame:
+def candidate_edges(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(src, dst): digests of sets that have a signature in common, as stars instead of all pairs.
 
     Each task sends a signature only once, however many of its texts have it, so that a signature
@@ -107,8 +108,8 @@ def candidate_edges(docs: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            tokens, bounds = shingle_sets(batch.column("text"))
-            texts, keys = signatures(tokens, bounds)
+            tokens, bounds = shingle_sets(batch.column("text"), width)
+            texts, keys = signatures(tokens, bounds, percent)
             keys, heads, edges = _stars(keys, digests(tokens, bounds)[texts])
             cuts = np.searchsorted(keys, [(k << 64) // ranges for k in range(ranges)] + [(1 << 64) - 1]).tolist()
             cuts[-1] = len(keys)
@@ -128,7 +129,7 @@ def candidate_edges(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(send, lists).groupBy("range").applyInArrow(meet, "src long, dst long")
 
 
-def verified_links(sizes: np.ndarray, tokens: list[np.ndarray]) -> np.ndarray:
+def verified_links(sizes: np.ndarray, tokens: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set that it is linked with directly or through others, by exact comparison."""
     n = len(sizes)
     owner = np.repeat(np.arange(n), [len(t) for t in tokens])
@@ -149,7 +150,7 @@ def verified_links(sizes: np.ndarray, tokens: list[np.ndarray]) -> np.ndarray:
         for k, c in enumerate(many[low : low + 2048]):
             table[owner[starts[c] : starts[c + 1]], k] = 1
         common += table @ table.T
-    linked = 100 * common >= PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     first = np.full(n, -1)
     for k in range(n):
         if first[k] < 0:
@@ -162,7 +163,7 @@ def verified_links(sizes: np.ndarray, tokens: list[np.ndarray]) -> np.ndarray:
     return first
 
 
-def linked_sets(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def linked_sets(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """(src, dst): exact links that connect the sets of each candidate group.
 
     `groups` has (doc_id, set_id, candidates). Large groups are cut into blocks, and every two blocks
@@ -174,13 +175,13 @@ def linked_sets(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            tokens, bounds = shingle_sets(batch.column("text"))
+            tokens, bounds = shingle_sets(batch.column("text"), width)
             sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("candidates"), sets], ["set_id", "candidates", "tokens"])
 
     def compare(table: pa.Table) -> pa.Table:
         ids, tokens = table["set_id"].to_numpy(), [x.values.to_numpy() for x in table["tokens"]]
-        first = verified_links(np.array([len(t) for t in tokens]), tokens)
+        first = verified_links(np.array([len(t) for t in tokens]), tokens, percent)
         other = first != np.arange(len(ids))
         return pa.table({"src": ids[other], "dst": ids[first[other]]})
 
@@ -192,28 +193,29 @@ def linked_sets(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.groupBy("candidates", "low", "high").applyInArrow(compare, "src long, dst long")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The group of near copies that each document belongs to.
 
-    Texts are compared by their distinct runs of four words, without case. Returns doc_id,
-    n_shingles, how many such runs a text has, and component_id, the smallest doc_id that links lead
-    to. A text without words, or null, is linked with nothing.
+    Texts are compared by their distinct runs of `width` words, without case, and linked when at least
+    `percent` of the runs that either has are in both. Returns doc_id, n_shingles, how many such runs a
+    text has, and component_id, the smallest doc_id that links lead to. A text without words, or null,
+    is linked with nothing.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            tokens, bounds = shingle_sets(batch.column("text"))
+            tokens, bounds = shingle_sets(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(digests(tokens, bounds))], ["doc_id", "n_shingles", "set_id"])
 
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = stored(docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long"), "sets")
-    edges = stored(candidate_edges(docs), "edges")
+    edges = stored(candidate_edges(docs, width, percent), "edges")
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     candidates = connected_components(ends, edges).withColumnsRenamed({"node": "set_id", "label": "candidates"})
     firsts = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     groups = stored(firsts.join(candidates, "set_id").select("doc_id", "set_id", "candidates"), "groups")
-    links = stored(linked_sets(docs, groups), "links")
+    links = stored(linked_sets(docs, groups, width, percent), "links")
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
     joined = firsts.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     smallest = joined.groupBy("label").agg(F.min("doc_id").alias("component_id"))

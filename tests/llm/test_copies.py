@@ -15,23 +15,24 @@ import numpy as np
 DOCS = "doc_id long, text string, set_id string, kept int"
 
 
-def components(rows):
+def components(rows, width, percent):
     """Smallest linked id by comparing every two sets."""
     sets = {}
     for i, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
-        sets[i] = {tuple(words[k : k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+        sets[i] = {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
     label = {i: i for i in sets}
     for i in sets:
         for j in sets:
             shared = len(sets[i] & sets[j])
-            if shared and 100 * shared >= 85 * len(sets[i] | sets[j]) and label[i] != label[j]:
+            if shared and 100 * shared >= percent * len(sets[i] | sets[j]) and label[i] != label[j]:
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = {k: new if v == old else v for k, v in label.items()}
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-def test_near_copies_match_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("options", [{}, {"width": 5, "percent": 80}])
+def test_near_copies_match_comparison_of_all_pairs(spark, options):
     rng = random.Random(3)
     words, rows = [f"w{k}" for k in range(300)], []
     for _ in range(24):
@@ -42,8 +43,8 @@ def test_near_copies_match_comparison_of_all_pairs(spark):
                 copy[(at := rng.randrange(len(copy))) : at + rng.randrange(2)] = [rng.choice(words)]
             rows.append((len(rows), " ".join(copy)))
     rows += [(9000, None), (9001, ""), (9002, " \t"), (9003, "One two THREE four"), (9004, "one two three four")]
-    found = near_copies(spark.createDataFrame([(*row, "x", 1) for row in rows], DOCS)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows)
+    found = near_copies(spark.createDataFrame([(*row, "x", 1) for row in rows], DOCS), **options).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows, **{"width": 4, "percent": 85} | options)
 
 
 def without_repeats(rows, length):

@@ -129,6 +129,12 @@ def test_archives_return_every_page_from_any_split(spark, tmp_path, block_bytes)
         assert found[i].payload is None if first != i else bytes(found[i].payload) == payload
 
 
+def test_pipeline_drops_a_copy_with_a_passage_appended(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    docs = spark.createDataFrame([(1, text, "", ""), (2, text + " more" + " ".join(f" v{k}" for k in range(19)), "", ""), (3, PROSE[0], "", "")], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == [1, 3]
+
+
 def test_pipeline_keeps_document_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
