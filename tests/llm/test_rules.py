@@ -83,7 +83,7 @@ def test_documents_like_the_targets_score_lower(spark):
 
 
 def test_losses_follow_from_counts_of_words_and_pairs(spark):
-    texts = ["a b A c", "b a", None, " \n", "c c c c", "a b a c", "d"]
+    texts = ["a b A c", "b a", None, " \n", "c c c c", "a b a c", "d", " ".join(f"w{k}" for k in range(5000))]
     docs = spark.createDataFrame([(i, text, "", "") for i, text in enumerate(texts)], DOCS).repartition(3)
     found = {r.doc_id: r for r in cross_entropy_difference(docs, spark.createDataFrame([(0,), (4,)], "doc_id long")).collect()}
     runs = {i: ["", *(text or "").lower().split(), ""] for i, text in enumerate(texts) if (text or "").split()}
