@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from mentionflow.sources.tables import read_table
 
 #: Elements whose content is no text of the page.
-DROPPED = "script|style|title|textarea|noscript|template|svg|iframe|select|button|object|canvas|math"
+DROPPED = "script|style|title|textarea|noscript|template|iframe|select|button|object|canvas"
+#: The rest of a tag after its name. Only values after an equals sign are quoted, and these may contain '>'.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+#: Drawings and formulas are dropped, too, but have no content if their tag ends in '/>'.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({DROPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]{0,9999}+"|'[^']{0,9999}+')*+|[^>]*)>|<[!?][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<(?P<dropped>{DROPPED})(?=[\s/>]){ATTRIBUTES}>.*?(?:</(?P=dropped)\s*>|\Z)"
+    rf"|<(?P<drawing>svg|math)(?=[\s/>]){ATTRIBUTES}>(?:(?<=/>)|.*?(?:</(?P=drawing)\s*>|\Z))"
+    rf"|<(?P<closing>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{ATTRIBUTES}|[^>]*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 #: Elements inside a block; all others end it.
@@ -58,9 +62,9 @@ def page_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
         if tag.start() > at:
             parts.append((html[at : tag.start()], linked))
         at = tag.end()
-        if not tag[3]:
+        if not tag["name"]:
             continue
-        name, closing = tag[3].lower(), bool(tag[2])
+        name, closing = tag["name"].lower(), bool(tag["closing"])
         if name in INLINE:
             if name == "a":
                 linked = not closing
@@ -77,7 +81,7 @@ def page_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
                 del open_parts[depth:]
         else:
             _, aside, article = open_parts[-1] if open_parts else ("", False, False)
-            named = {x for found in NAMES.findall(tag[4]) for x in re.split(r"[^a-z]+", "".join(found).lower())} if name != "body" else set()
+            named = {x for found in NAMES.findall(tag["attributes"]) for x in re.split(r"[^a-z]+", "".join(found).lower())} if name != "body" else set()
             aside |= name in ASIDES or name == "header" and not article or bool(named & ASIDE_NAMES)
             open_parts.append((name, aside, article or name in ("article", "main")))
     if at < len(html):

@@ -12,7 +12,7 @@ import corpus_pipeline
 from mentionflow.llm import contamination as search
 from mentionflow.llm.cross_entropy import PRIOR, cross_entropy_difference
 from mentionflow.llm.line_frequency import apply_quality_rules
-from mentionflow.llm.page_text import extract_text
+from mentionflow.llm.page_text import extract_text, page_blocks
 from mentionflow.llm.quality import quality_scores
 from mentionflow.llm.warc import read_archives, write_archives
 
@@ -113,6 +113,11 @@ def test_page_text(spark):
     assert found[2].text == found[3].text == "" and found[4].text == ("long text " * 30).strip() + "\n\n" + ("more text " * 30).strip()
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon name=x></svg-icon>", "<button-group>", "<svg/>", "<math />", f"<img alt='{'x' * 12_000} > y'>", "<svg a='/>'><p>no</svg>", "<i don't>"])
+def test_text_after_a_tag_stays(tag):
+    assert "".join(block[0] for block in page_blocks(f"<article>{tag}<p>It's all here.</p></article>")) == "It's all here."
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 25, 5000, 700])
 def test_archives_return_every_page_from_any_split(spark, tmp_path, block_bytes):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"  # made up: a record inside a page
