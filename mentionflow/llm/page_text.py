@@ -81,7 +81,8 @@ def page_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
                 del open_parts[depth:]
         else:
             _, aside, article = open_parts[-1] if open_parts else ("", False, False)
-            named = {x for found in NAMES.findall(tag["attributes"]) for x in re.split(r"[^a-z]+", "".join(found).lower())} if name != "body" else set()
+            named = {x for found in NAMES.findall(tag["attributes"]) for x in "".join(found).lower().split()} if name != "body" else set()
+            aside &= name not in ("article", "main")  # what stands around an article says nothing about its text
             aside |= name in ASIDES or name == "header" and not article or bool(named & ASIDE_NAMES)
             open_parts.append((name, aside, article or name in ("article", "main")))
     if at < len(html):

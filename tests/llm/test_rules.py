@@ -12,7 +12,7 @@ import corpus_pipeline
 from mentionflow.llm import contamination as search
 from mentionflow.llm.cross_entropy import PRIOR, cross_entropy_difference
 from mentionflow.llm.line_frequency import apply_quality_rules
-from mentionflow.llm.page_text import extract_text, page_blocks
+from mentionflow.llm.page_text import extract_text, labelled_tree, main_text, page_blocks
 from mentionflow.llm.quality import quality_scores
 from mentionflow.llm.warc import read_archives, write_archives
 
@@ -118,6 +118,17 @@ def test_text_after_a_tag_stays(tag):
     assert "".join(block[0] for block in page_blocks(f"<article>{tag}<p>It's all here.</p></article>")) == "It's all here."
 
 
+def test_page_text_depends_on_words_and_links_where_names_mislead():
+    text, links = "long text " * 20, "<ul>" + "<li><a href=x>Other page</a></li>" * 4 + "</ul>"
+    pages = [
+        f"<div class='content with-sidebar'><p>{text}</div>", f"<section id='related-work'><p>{text}</section>",
+        f"<div class=sidebar><p>{text}<article><p>{text}</article></div>", f"<main>{links}<p>{text}{links}</main>",
+    ]
+    tree = labelled_tree()
+    assert [main_text(page, tree) for page in pages] == [text.strip()] * 4
+    assert main_text("<main><h2><a href=x>Title</a></h2><p>Short text.</main>", tree) == "Title\n\nShort text."
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 25, 5000, 700])
 def test_archives_return_every_page_from_any_split(spark, tmp_path, block_bytes):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"  # made up: a record inside a page
