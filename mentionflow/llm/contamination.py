@@ -66,12 +66,12 @@ def windows_of(texts: list[str | None], width: int) -> list[tuple[int, np.ndarra
     return out
 
 
-def match(lists: list[np.ndarray], within: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def match(lists: list[np.ndarray], within: int | None = None, bounds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """First and last word positions of matches of a phrase, given each of its words' ascending positions.
 
     Starts from the rarest word and drops candidates with each further list. Exact phrases have every
     word at its own distance from the first. With `within`, all words lie at most so many words from
-    the rarest one, in any order.
+    the rarest one, in any order, and in the same text; `bounds` has where each text's words begin.
     """
     order = sorted(range(len(lists)), key=lambda k: len(lists[k]))
     at = lists[order[0]].astype(np.int64) - (order[0] if within is None else 0)
@@ -86,8 +86,11 @@ def match(lists: list[np.ndarray], within: int | None = None) -> tuple[np.ndarra
             keep = after == at + k
         else:
             before = have[np.maximum(place - 1, 0)].astype(np.int64)
-            nearest = np.where(abs(after - at) < abs(before - at), after, before)
-            keep = abs(nearest - at) <= within
+            text = np.searchsorted(bounds, at, "right")
+            ahead = np.where((after >= at) & (after < bounds[text]), after - at, within + 1)
+            behind = np.where((before <= at) & (before >= bounds[text - 1]), at - before, within + 1)
+            nearest = np.where(ahead < behind, after, before)
+            keep = np.minimum(ahead, behind) <= within
             first, last = np.minimum(first, nearest), np.maximum(last, nearest)
         at, first, last = at[keep], first[keep], last[keep]
     return first, last
@@ -130,7 +133,7 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = WINDOW, within
                         if not there[words].all():
                             continue
                         lists = [positions[ends[t - 1] if t else 0 : ends[t]] for t in found[words]]
-                        first, last = match(lists, within)
+                        first, last = match(lists, within, bounds)
                         text = np.searchsorted(bounds, first, "right") - 1
                         whole = (first >= 0) & (last < bounds[np.minimum(text + 1, len(bounds) - 1)])
                         np.add.at(marks, first[whole], 1)

@@ -40,6 +40,13 @@ def test_proximity_search_finds_words_in_any_order(spark):
     assert sorted(r.doc_id for r in found.collect()) == [1, 3]
 
 
+def test_proximity_search_ignores_nearer_words_of_other_documents(spark):
+    docs = spark.createDataFrame([(1, "p x", "", ""), (2, "y q q x", "", ""), (3, "x p", "", "")], DOCS).coalesce(1)
+    items = spark.createDataFrame([(1, "x y")], "item_id long, text string")
+    found = search.find_phrases(search.positional_index(docs), items, within=5).where("size(hits) > 0")
+    assert [r.doc_id for r in found.collect()] == [2]
+
+
 def test_text_figures_and_repeated_lines(spark):
     menu = "Home News Sport Weather Travel Food Shop Login Help About " * 9
     texts = [PROSE[0], "", None, "a b c " * 40, "#one | two\n#one | two\n\n", *(f"{menu}\n{k} tail" for k in range(30))]
