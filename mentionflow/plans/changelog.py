@@ -45,7 +45,7 @@ def replace_minimum_board(spark: SparkSession, base: str, k: int = 100) -> DataF
 
     Unlike the exact leaderboard, a name that missed the board while it was
     full may hold a higher current count than names that stayed on it; the
-    replay shows where the two boards part.
+    replay shows where the two boards part. For the exact board, use `leaderboard`.
     """
     return replay_bounded_board(spark, changelog(spark, base), k)
 
