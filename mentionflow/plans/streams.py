@@ -2,16 +2,18 @@
 records and landing zip files.
 
 Each job function starts its stream with an `availableNow` trigger, waits
-until the input is drained, and returns the job's result as stored. Run
-without `available_now`, the same stream keeps running and picks up new files
-as they land. Outputs are written per micro-batch under a fresh work folder
+until the input is drained, and returns the job's result as stored. The
+counter can also run until it is stopped, on any stream (`count_messages`). Outputs are written per micro-batch under a fresh work folder
 inside the checkpoint root (or under `work`, to resume an earlier run).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from mentionflow.functions import fields as FF
 from mentionflow.functions import times as TM
@@ -24,12 +26,15 @@ from mentionflow.schema import RECORD_COLUMNS
 from mentionflow.session import new_work_dir
 from mentionflow.sources import zips as Z
 from mentionflow.streaming import io
-from mentionflow.streaming.rolling import rolling_counts
+from mentionflow.streaming.rolling import COUNTS, TOTALS, count_mentions, current_counts
 
 HIST = "name string, n bigint"
 BOARD = "name string, n bigint, pos int"
 LATEST = "name string, n bigint, seq bigint"
 
+#: Takes the changed counts (name, n) of a step, and the step's number.
+Publisher = Callable[[DataFrame, int], None]
+
 
 def _work(spark: SparkSession, job: str, work: str | None) -> str:
     return work or new_work_dir(spark, job)
@@ -61,37 +66,43 @@ def stream_mentions(spark: SparkSession, base: str, work: str | None = None) ->
 # --- rolling counter, changelog, board --------------------------------------------------
 
 
-def _publish_rolling(work: str, k: int):
-    """foreachBatch step: changelog, snapshot, board and board changes per batch."""
+def _publish_board(work: str, k: int, publish: Publisher | None):
+    """What follows a step of the counter: publish the changed counts, then renew the board of the leading names."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        io.write_version(batch.select("name", "n"), f"{work}/changelog", batch_id)
-        changes = io.read_version(spark, f"{work}/changelog", batch_id, HIST)
-        previous = io.read_previous(spark, f"{work}/snapshot", batch_id, HIST)
-        io.write_version(H.merge_snapshot(previous, changes).select("name", "n"), f"{work}/snapshot", batch_id)
-        snapshot = io.read_version(spark, f"{work}/snapshot", batch_id, HIST)
-        old_board = io.read_previous(spark, f"{work}/board", batch_id, BOARD)
-        io.write_version(H.board(snapshot, k), f"{work}/board", batch_id)
-        new_board = io.read_version(spark, f"{work}/board", batch_id, BOARD)
-        io.write_version(H.board_changes(old_board, new_board), f"{work}/board_changes", batch_id)
+    def follow(spark: SparkSession, step: int) -> None:
+        if publish:
+            publish(io.read_version(spark, f"{work}/changelog", step, COUNTS), step)
+        counts = io.read_version(spark, f"{work}/snapshot", step, TOTALS).where("n <> 0").select("name", "n")
+        old_board = io.read_previous(spark, f"{work}/board", step, BOARD)
+        io.write_version(H.board(counts, k), f"{work}/board", step)
+        new_board = io.read_version(spark, f"{work}/board", step, BOARD)
+        io.write_version(H.board_changes(old_board, new_board), f"{work}/board_changes", step)
 
-    return publish
+    return follow
 
 
-def run_rolling_counter(spark: SparkSession, base: str, work: str | None = None, k: int = 100,
-                        max_files_per_trigger: int | None = None) -> str:
-    """Run the rolling one-hour counter and its board publisher; returns the work folder.
+def count_messages(messages: DataFrame, work: str, k: int = 100, publish: Publisher | None = None, every: str | None = None) -> StreamingQuery:
+    """Run the rolling one-hour counter and its board over any stream of record messages (value, timestamp).
+
+    The stream may come from a message log (`sources.kafka.read_record_topic`), from files or from another
+    job. A column `n` says how many times a message counts, once by default. `publish` gets the changed
+    counts of every step, for example to write them to the count topic.
 
-    Under the work folder: `changelog` (every changed count, 0 on expiry),
-    `snapshot` (the current histogram per batch, where a new reader starts),
-    `board` (the exact top `k`) and `board_changes` (upserts, 0 for an evicted
-    name), each versioned by batch id.
+    Under the work folder: `changelog` (every changed count, 0 on expiry), `snapshot` (the current counts,
+    where a new reader starts), `board` (the exact top `k`) and `board_changes` (upserts, 0 for an evicted
+    name), each by step. With `every`, an interval, the query runs until it is stopped; else this waits until
+    the input is used up. Started again with the same work folder, it resumes where it was.
     """
+    keep = ["timestamp", *(["n"] if "n" in messages.columns else [])]
+    mentions = M.message_mentions(messages, keep=keep).withColumnRenamed("timestamp", "ts")
+    return count_mentions(mentions, work, _publish_board(work, k, publish), every=every)
+
+
+def run_rolling_counter(spark: SparkSession, base: str, work: str | None = None, k: int = 100,
+                        max_files_per_trigger: int | None = None) -> str:
+    """Run the rolling one-hour counter over the stored record stream; returns the work folder."""
     work = _work(spark, "rolling_counter", work)
-    counts = rolling_counts(mention_stream(spark, base, max_files_per_trigger))
-    q = io.foreach_batch(counts, _publish_rolling(work, k), f"{work}/_checkpoint", output_mode="update")
-    io.run_available(q)
+    count_messages(io.stream_table(spark, base, "feed_messages", max_files_per_trigger), work, k)
     return work
 
 
@@ -102,12 +113,11 @@ def fold_changelog(log: DataFrame) -> DataFrame:
 
 def rolling_hour_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Per-name mentions in the last hour of event time, as the rolling counter ends."""
-    work = run_rolling_counter(spark, base, work)
-    return fold_changelog(io.read_all_versions(spark, f"{work}/changelog", HIST))
+    return current_counts(spark, run_rolling_counter(spark, base, work))
 
 
 def rolling_count_changelog(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Every (name, n) update the rolling counter published, with its micro-batch."""
+    """Every (name, n) update the rolling counter published, with its step."""
     work = run_rolling_counter(spark, base, work)
     return io.read_all_versions(spark, f"{work}/changelog", HIST)
 
@@ -119,7 +129,7 @@ def trending_last_hour(spark: SparkSession, base: str, work: str | None = None,
 
 
 def board_change_stream(spark: SparkSession, base: str, work: str | None = None, k: int = 100) -> DataFrame:
-    """The sequence of board upserts and evictions (count 0), by micro-batch."""
+    """The sequence of board upserts and evictions (count 0), by step."""
     work = run_rolling_counter(spark, base, work, k)
     return io.read_all_versions(spark, f"{work}/board_changes", HIST)
 
@@ -506,15 +516,3 @@ APPROX_TRENDING_NAMES_SQL = f"""
 WITH {_STREAM_MENTIONS_SQL}
 SELECT name, n AS est FROM last_hour WHERE n >= 0.0095 * (SELECT sum(n) FROM last_hour)
 """
-
-
-def run_rolling_counter_files(spark: SparkSession, folder: str, work: str | None = None, k: int = 100,
-                              max_files_per_trigger: int | None = None) -> str:
-    """The rolling counter over record-message Parquet files landing in `folder`."""
-    work = _work(spark, "rolling_counter", work)
-    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
-    msgs = io.stream_folder(spark, folder, schema, max_files_per_trigger)
-    m = M.message_mentions(msgs).withColumnRenamed("timestamp", "ts")
-    q = io.foreach_batch(rolling_counts(m), _publish_rolling(work, k), f"{work}/_checkpoint", output_mode="update")
-    io.run_available(q)
-    return work

@@ -15,7 +15,7 @@ from mentionflow.plans import daily, feed, streams
 from mentionflow.schema import RECORD_COLUMNS
 from mentionflow.session import new_work_dir
 from mentionflow.streaming import io
-from mentionflow.streaming.rolling import rolling_counts
+from mentionflow.streaming.rolling import COUNTS, count_mentions
 from tests.conftest import data_root
 from tests.oracle import duck, rows_of_duck, rows_of_spark
 
@@ -40,16 +40,9 @@ def _write_batches(folder, batches):
 
 def _run_counter(spark, folder, work):
     src = io.stream_folder(spark, folder, "name string, ts timestamp", max_files_per_trigger=1)
-    emitted = []
-
-    def collect(batch, batch_id):
-        io.write_version(batch, f"{work}/out", batch_id)
-
-    q = io.foreach_batch(rolling_counts(src), collect, f"{work}/_checkpoint", output_mode="update")
-    io.run_available(q)
-    for v in io.committed_versions(spark, f"{work}/out"):
-        emitted.append(sorted((r.name, r.n) for r in io.read_version(spark, f"{work}/out", v, "name string, n bigint").collect()))
-    return emitted
+    count_mentions(src, work)
+    steps = io.committed_versions(spark, f"{work}/changelog")
+    return [sorted(map(tuple, io.read_version(spark, f"{work}/changelog", v, COUNTS).collect())) for v in steps]
 
 
 def test_rolling_counter_fixture(spark, tmp_path):
@@ -63,8 +56,7 @@ def test_rolling_counter_fixture(spark, tmp_path):
     ]
     _write_batches(str(tmp_path / "in"), batches)
     emitted = [e for e in _run_counter(spark, str(tmp_path / "in"), new_work_dir(spark, "fixture")) if e]
-    # Spark may run an extra batch without data when the watermark moves, so
-    # compare each name's sequence of published counts rather than batch groupings.
+    assert emitted == [[("A", 2), ("B", 1)], [("A", 3)], [("B", 2)], [("A", 1), ("B", 1), ("Z", 1)], [("A", 0), ("B", 0), ("Z", 2)]]
     per_name = {}
     for batch in emitted:
         for name, n in batch:
@@ -86,6 +78,14 @@ def _split_feed(folder, base, parts, shuffle=False):
     return folder
 
 
+MESSAGES = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+
+
+def _count_files(spark, folder, work, max_files_per_trigger=None):
+    streams.count_messages(io.stream_folder(spark, folder, MESSAGES, max_files_per_trigger), work)
+    return work
+
+
 def _batch_answer(base):
     return rows_of_duck(duck(base), streams.ROLLING_HOUR_COUNTS_SQL)
 
@@ -96,7 +96,7 @@ def test_rolling_counts_equal_batch_for_any_batching(spark, tmp_path):
     for parts, shuffle in [(1, False), (4, False), (3, True)]:
         folder = _split_feed(str(tmp_path / f"feed{parts}{shuffle}"), base, parts, shuffle)
         work = new_work_dir(spark, "batching")
-        counts = io.read_all_versions(spark, f"{streams.run_rolling_counter_files(spark, folder, work, max_files_per_trigger=1)}/changelog", streams.HIST)
+        counts = io.read_all_versions(spark, f"{_count_files(spark, folder, work, 1)}/changelog", streams.HIST)
         assert rows_of_spark(streams.fold_changelog(counts)) == want
 
 
@@ -109,9 +109,9 @@ def test_rolling_counts_survive_a_restart(spark, tmp_path):
     half = table.num_rows // 2
     pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.feed_messages.parquet"))
     work = new_work_dir(spark, "restart")
-    streams.run_rolling_counter_files(spark, folder, work)
+    _count_files(spark, folder, work)
     pq.write_table(table.slice(half), os.path.join(folder, "part-1.feed_messages.parquet"))
-    streams.run_rolling_counter_files(spark, folder, work)
+    _count_files(spark, folder, work)
     log = io.read_all_versions(spark, f"{work}/changelog", streams.HIST)
     assert rows_of_spark(streams.fold_changelog(log)) == want
     board = io.read_latest(spark, f"{work}/board", streams.BOARD)
