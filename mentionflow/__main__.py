@@ -19,9 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionflow.plans import changelog, daily, feed, graph, messages, segments, streams
+from mentionflow.plans import changelog, daily, feed, graph, live, messages, segments, streams
 
-_MODULES = (daily, segments, feed, changelog, messages, graph, streams)
+_MODULES = (daily, segments, feed, changelog, messages, graph, streams, live)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mentionflow.functions import fields as FF
-from mentionflow.functions import times as TM
 from mentionflow.operators import histogram as H
 from mentionflow.operators import mentions as M
 from mentionflow.operators import ranking as R
@@ -24,7 +22,6 @@ from mentionflow.plans.changelog import per_second_latest
 from mentionflow.plans.feed import window_counts
 from mentionflow.schema import RECORD_COLUMNS
 from mentionflow.session import new_work_dir
-from mentionflow.sources import zips as Z
 from mentionflow.streaming import io
 from mentionflow.streaming.rolling import COUNTS, TOTALS, count_mentions, current_counts
 
@@ -441,59 +438,6 @@ def merge_records(spark: SparkSession, base: str, work: str | None = None,
     return io.read_partitions(spark, f"{work}/table", schema)
 
 
-# --- landing zip files ------------------------------------------------------------------------------
-
-INGESTED = "segment string, line_no int, key string, line string, ts timestamp"
-REGISTRY = "segment string"
-
-
-def event_time_lines(lines: DataFrame) -> DataFrame:
-    """Adds key and spread event time to numbered lines of whole segments.
-
-    Lines are numbered 0..N-1 by the unzip step, so i is the line number and
-    only N and the first line are aggregated per segment.
-    """
-    per_segment = lines.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("_n"), F.min_by("line", "line_no").alias("_first")
-    )
-    step_ms = F.floor(F.lit(900000) / F.col("_n"))
-    start_ms = F.unix_millis(TM.segment_start_of_id("_first"))
-    return lines.join(per_segment, "segment").select(
-        "segment",
-        "line_no",
-        FF.record_key("line").alias("key"),
-        "line",
-        F.timestamp_millis(start_ms + F.col("line_no") * step_ms).alias("ts"),
-    )
-
-
-def _ingest_step(work: str, path_col: str, mtime_col: str):
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = Z.earliest_copies(batch, path_col, mtime_col).withColumn("segment", Z.file_name(path_col))
-        done = io.read_all_versions(spark, f"{work}/registry", REGISTRY).where(F.col(io.BATCH) < batch_id)
-        new = fresh.join(done.select("segment"), "segment", "left_anti")
-        lines = Z.unzip_first_entries(new, path_col).withColumn("segment", Z.file_name("path"))
-        io.write_version(event_time_lines(lines.select("segment", "line_no", "line")), f"{work}/lines", batch_id)
-        io.write_version(new.select("segment").distinct(), f"{work}/registry", batch_id)
-
-    return step
-
-
-def ingest_segments(spark: SparkSession, base: str, work: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newly landed zipped segments as a keyed, event-timed record stream, each segment once.
-
-    A segment already ingested in an earlier batch is skipped when it is
-    delivered again; within a batch the earliest copy wins. Event time is
-    spread over the segment's fifteen minutes.
-    """
-    work = _work(spark, "ingest_segments", work)
-    files = io.stream_table(spark, base, "segment_zips", max_files_per_trigger)
-    io.run_available(io.foreach_batch(files, _ingest_step(work, "path", "modification_time"), f"{work}/_checkpoint"))
-    return io.read_all_versions(spark, f"{work}/lines", INGESTED).drop(io.BATCH)
-
-
 # --- batch statements of the streaming results, for checking -----------------------------------
 
 _STREAM_MENTIONS_SQL = """

@@ -9,6 +9,8 @@ frame with Kafka's columns, so they are shared with file-based replays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +61,22 @@ def record_payloads(lines: DataFrame, line_col: str = "line", ts_col: str = "ts"
     )
 
 
-def publish_records(lines: DataFrame, servers: str, topic: str) -> None:
-    """Publish segment lines to the record topic (batch write)."""
-    record_payloads(lines).write.format("kafka").option("kafka.bootstrap.servers", servers).option(
-        "topic", topic
-    ).save()
+def topic_writer(payloads: Callable[[DataFrame], DataFrame], fmt: str = "kafka", **options: str) -> Callable[[DataFrame, int], None]:
+    """A function that sends rows to a topic, as `payloads` encodes them.
+
+    Takes the rows of a batch and its number. For Kafka, `options` name the servers and the topic, such as
+    `**{"kafka.bootstrap.servers": "host:9092", "topic": "counts"}`. A folder of files (fmt="parquet",
+    path=...) serves as a topic as well.
+    """
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        payloads(rows).write.format(fmt).options(**options).mode("append").save()
+
+    return write
 
 
 def count_payloads(counts: DataFrame) -> DataFrame:
-    """Kafka sink rows for (name, n): UTF-8 key and 8-byte big-endian value."""
+    """Sink rows for (name, n): UTF-8 key and 8-byte big-endian value."""
     return counts.select(C.utf8_bytes("name").alias("key"), C.long_to_bytes("n").alias("value"))
 
 

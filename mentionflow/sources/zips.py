@@ -70,10 +70,13 @@ def unzip_first_entries(files: DataFrame, path_col: str = "path", content_col: s
     return pairs.mapInPandas(_unzip_batches, LINES_SCHEMA)
 
 
-def read_zip_files(spark: SparkSession, paths) -> DataFrame:
-    """Archive listing of zip files given as paths, folders or globs."""
+def stream_zip_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the zip files landing in a folder: path, modification_time, length, content."""
     use_utc(spark)
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.zip")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("recursiveFileLookup", "true").load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
 def file_name(path_col: str = "path"):
@@ -81,13 +84,25 @@ def file_name(path_col: str = "path"):
     return F.substring_index(F.col(path_col), "/", -1)
 
 
-def earliest_copies(files: DataFrame, path_col: str = "path", mtime_col: str = "modification_time") -> DataFrame:
-    """One archive per file name: the earliest modification time, then the smallest path.
+#: Paths, of about 100 bytes each, that may go to every task.
+FEW_PATHS = 100_000
 
-    Only the small metadata columns are grouped; the chosen rows are then
-    picked from the listing with a semi join, so file contents never shuffle
-    by name.
+
+def pick_files(files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The files named in `paths`, with its other columns.
+
+    Paths go to the files while there are few of them, so that the archives stay where they are.
     """
-    meta = files.select(file_name(path_col).alias("_name"), F.col(mtime_col).alias("_mt"), F.col(path_col).alias("_p"))
-    chosen = meta.groupBy("_name").agg(F.min(F.struct("_mt", "_p"))["_p"].alias(path_col))
-    return files.join(chosen, path_col, "left_semi")
+    few = paths.limit(FEW_PATHS + 1).count() <= FEW_PATHS
+    return files.join(F.broadcast(paths) if few else paths, "path")
+
+
+def copies(files: DataFrame) -> DataFrame:
+    """(segment, copy) of each archive: its file name, and its modification time and path."""
+    return files.select(file_name("path").alias("segment"), F.struct("modification_time", "path").alias("copy"))
+
+
+def earliest_copies(files: DataFrame) -> DataFrame:
+    """One archive per file name: the earliest modification time, then the smallest path."""
+    chosen = copies(files).groupBy("segment").agg(F.min("copy").alias("copy"))
+    return pick_files(files, chosen.select("copy.path"))

@@ -209,6 +209,26 @@ def read_partitions(spark: SparkSession, path: str, schema: str, values=None, be
     return spark.read.schema(schema).parquet(*chosen) if chosen else spark.createDataFrame([], schema)
 
 
+def release(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch's output to a folder that another stream reads, whole and only once.
+
+    The files are written elsewhere and then moved in one step. A repeated batch that was released before is left as it is.
+    """
+    spark = df.sparkSession
+    target, fs = _fs(spark, version_path(path, batch_id))
+    if fs.exists(target):
+        return
+    df.write.mode("overwrite").parquet(version_path(f"{path}/_incoming", batch_id))
+    source, _ = _fs(spark, version_path(f"{path}/_incoming", batch_id))
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def stream_released(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of what `release` adds to a folder."""
+    return stream_folder(spark, version_path(path, "*"), schema, max_files_per_trigger)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait until a query started with `availableNow` has drained its input."""
     query.awaitTermination()

@@ -52,7 +52,7 @@ def _take_in(work: str, step: int, mentions: DataFrame, width: int) -> tuple[Dat
     in_time = F.col("ts").isNotNull() if before is None else F.col("ts") > _moment(before - width)
     n = F.col("n") if "n" in mentions.columns else F.lit(1)
     fresh = mentions.where(in_time).groupBy("name", "ts").agg(F.sum(n).cast("bigint").alias("n")).persist()
-    latest = fresh.agg(F.unix_micros(F.max("ts"))).first()[0]
+    latest = fresh.where("n > 0").agg(F.unix_micros(F.max("ts"))).first()[0]
     newest = max((t for t in (before, latest) if t is not None), default=None)
     come = fresh.groupBy("name").agg(F.sum("n").alias("come"))
     if newest is None:
@@ -101,7 +101,8 @@ def count_mentions(mentions: DataFrame, work: str, follow: Follower | None = Non
                    every: str | None = None) -> StreamingQuery:
     """Count each name's mentions over the last `window` of event time, for any stream of (name, ts).
 
-    A column `n`, if there is one, says how many mentions a row stands for. Under `work`, every step
+    A column `n`, if there is one, says how many mentions a row stands for; it is negative for mentions taken
+    back, which don't set back the event time that they had brought. Under `work`, every step
     leaves the changed counts in `changelog` (0 for a name whose last mention has left) and all counts in
     `snapshot`, and then calls `follow`. Steps have even numbers, and odd ones where only time passed.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mentionflow.functions import times as TM
 from mentionflow.functions.globs import glob_to_regex
 from mentionflow.plans import daily, segments
-from mentionflow.plans.streams import event_time_lines
+from mentionflow.plans.live import event_time_lines
 from mentionflow.schema import RECORD_COLUMNS
 from mentionflow.sources import segments as S
 from mentionflow.sources import zips as Z

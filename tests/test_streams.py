@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mentionflow.plans import daily, feed, streams
+from mentionflow.plans import daily, feed, live, streams
 from mentionflow.schema import RECORD_COLUMNS
 from mentionflow.session import new_work_dir
 from mentionflow.streaming import io
@@ -150,7 +150,7 @@ def test_merge_records_one_whole_row_per_id(spark):
 
 def test_ingest_skips_redelivered_segments(spark):
     base = os.path.join(data_root(), "sf0.01")
-    lines = streams.ingest_segments(spark, base)
+    lines = live.ingest_segments(spark, base)
     zips = spark.read.parquet(os.path.join(base, "segment_zips.parquet"))
     names = zips.select(F.substring_index("path", "/", -1).alias("n")).distinct().count()
     assert lines.select("segment").distinct().count() <= names
