@@ -3,7 +3,8 @@
     python -m mentionflow list
     python -m mentionflow run daily_top_topics --input /data/feed --output /data/out/daily_top
 
-`--input` is the folder holding the feed's Parquet tables. The job's result
+`--input` is the folder holding the feed's Parquet tables; for `archive_top_topics`, it is the segment files
+themselves, as a file, a folder or a glob. The job's result
 is written to `--output` (Parquet by default, or CSV with a header) from the
 executors; nothing is collected. Under spark-submit the session comes from
 the submit settings, including `spark.checkpoint.dir` for the jobs that keep
@@ -19,9 +20,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionflow.plans import changelog, daily, feed, graph, live, messages, segments, streams
+from mentionflow.plans import archive, changelog, daily, feed, graph, live, messages, segments, streams
 
-_MODULES = (daily, segments, feed, changelog, messages, graph, streams, live)
+_MODULES = (daily, segments, feed, changelog, messages, graph, streams, live, archive)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
-    run.add_argument("--input", required=True, help="folder holding the feed's Parquet tables")
+    run.add_argument("--input", required=True, help="folder holding the feed's Parquet tables, or segment files for archive_top_topics")
     run.add_argument("--output", required=True, help="where to write the result")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--mode", choices=["error", "overwrite", "append"], default="error")

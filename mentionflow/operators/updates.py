@@ -27,15 +27,17 @@ def _has(e: Column, member: str, kind: str) -> Column:
     return F.coalesce(_kind(F.variant_get(e, f"$.{member}", "variant")) == kind, F.lit(False))
 
 
-#: Follows each payload while it is parsed, as the parser ignores what comes after a whole value.
-END = "end of payload"
-
-
 def parsed(messages: DataFrame) -> DataFrame:
-    """Adds `_v`, the payload as a variant, or null unless all of it is one JSON value."""
-    closed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END}"]')))
+    """Adds `_v`, the payload as a variant, or null unless all of it is one JSON value.
+
+    The parser ignores what comes after a whole value. So the payload is read as the first item of an array
+    whose second one, its own digest, can't occur in it. Of repeated members of an object, the last counts.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    end = F.md5("payload")
+    closed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), end, F.lit('"]')))
     items = F.variant_get(closed, "$", "array<variant>")
-    whole = (F.size(items) == 2) & (F.schema_of_variant(F.get(items, F.lit(1))) == "STRING")
+    whole = (F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == end)
     return messages.withColumn("_v", F.when(whole, F.get(items, F.lit(0))))
 
 

@@ -49,8 +49,6 @@ RECORD_SCHEMA = T.StructType(
     [T.StructField(c, _TYPES.get(c, T.StringType()), True) for c in RECORD_COLUMNS]
 )
 
-# The same columns, all read as text, for parsing before typed conversion.
-RECORD_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RECORD_COLUMNS])
 
 # Timestamp layout of record dates and segment stamps.
 STAMP_FORMAT = "yyyyMMddHHmmss"

@@ -1,10 +1,7 @@
 """Segment files: headerless tab-separated text, one record per line.
 
-Two typed readers share one conversion: `read_segment_files` reads files
-from storage with the CSV source and an explicit schema, and `parse_lines`
-applies the same CSV rules to a column of lines already loaded. Quotes follow
-the CSV reader: a field opening with `"` runs to the next `"`, and an
-unclosed one takes the rest of the line.
+A field opening with `"` ends at the next `"`. The quotes aren't part of it, and neither is text that
+follows them before the next tab. Without a second `"`, the field takes the rest of the line.
 """
 
 from __future__ import annotations
@@ -14,59 +11,61 @@ from pyspark.sql import functions as F
 
 from mentionflow.functions import times as TM
 from mentionflow.functions.globs import glob_to_regex
-from mentionflow.schema import RECORD_COLUMNS, RECORD_TEXT_SCHEMA
+from mentionflow.schema import RECORD_COLUMNS
 from mentionflow.session import use_utc
 
+#: One field with the tab after it: quoted, opened by a quote but not closed, or plain.
+FIELD = r'(?:"[^"]*(?:"[^\t]*|\z)|[^\t]*)(?:\t|\z)'
 
-def csv_options(quote: str = '"') -> dict[str, str]:
-    return {"sep": "\t", "quote": quote, "escape": "", "header": "false", "mode": "PERMISSIVE"}
 
+def quoted_fields(line: Column) -> Column:
+    """The fields of a line, with quotes taken into account; empty ones may follow the last."""
+    pieces = F.regexp_extract_all(line, F.lit(FIELD), F.lit(0))
+    inner = lambda piece: F.when(piece.startswith('"'), F.regexp_extract(piece, '^"([^"]*)', 1)).otherwise(F.rtrim(piece, F.lit("\t")))
+    return F.when(line.startswith('"') | line.contains('\t"'), F.transform(pieces, inner)).otherwise(F.split(line, "\t", -1))
 
-def typed_record_columns(text_struct: Column | None = None) -> list[Column]:
-    """Typed record columns from their text: exact 14-digit dates, 32-bit
-    collection codes, everything else unchanged."""
-    def src(c):
-        return text_struct[c] if text_struct is not None else F.col(c)
 
-    out = []
-    for c in RECORD_COLUMNS:
-        v = src(c)
-        if c == "date":
-            v = TM.parse_stamp(v)
-        elif c == "source_collection_identifier":
-            v = F.when(v.rlike(r"^[+-]?[0-9]+\z"), v.try_cast("int"))
-        out.append(v.alias(c))
-    return out
+def typed_lines(lines: DataFrame, line_col: str = "line", keep=("segment", "line_no")) -> DataFrame:
+    """The 27 typed record columns of every line; null where a field is missing, empty or doesn't fit its type.
 
+    Dates have exactly 14 digits, collection codes 32 bits, and everything else is the text unchanged. A
+    trailing carriage return isn't part of a line, and fields past the 27th are ignored.
+    """
+    fields = quoted_fields(F.regexp_replace(F.col(line_col), r"\r\z", ""))
+    columns = []
+    for place, name in enumerate(RECORD_COLUMNS):
+        value = F.nullif(F.get("_fields", F.lit(place)), F.lit(""))
+        if name == "date":
+            value = TM.parse_stamp(value)
+        elif name == "source_collection_identifier":
+            value = F.when(value.rlike(r"^[+-]?[0-9]+\z"), value.try_cast("int"))
+        columns.append(value.alias(name))
+    return lines.select(*keep, fields.alias("_fields")).select(*keep, *columns)
 
-def parse_lines(lines: DataFrame, line_col: str = "line", keep=("segment", "line_no"), quote: str = '"') -> DataFrame:
-    """Typed records from a column of segment lines; malformed rows keep nulls.
 
-    A trailing carriage return is removed first; empty lines yield nothing.
-    Missing fields are null, fields past the 27th are ignored.
-    """
-    line = F.regexp_replace(F.col(line_col), r"\r\z", "")
-    rows = lines.select(*keep, line.alias("_line")).where(F.col("_line") != "")
-    parsed = rows.select(*keep, F.from_csv("_line", RECORD_TEXT_SCHEMA.simpleString(), csv_options(quote)).alias("_r"))
-    return parsed.select(*keep, *typed_record_columns(F.col("_r")))
+def parse_lines(lines: DataFrame, line_col: str = "line", keep=("segment", "line_no")) -> DataFrame:
+    """Typed records from a column of segment lines. Malformed rows keep nulls; empty lines yield nothing."""
+    return typed_lines(lines.where(~F.col(line_col).isin("", "\r")), line_col, keep)
 
 
-def read_segment_files(spark: SparkSession, paths, quote: str = '"') -> DataFrame:
-    """Typed records from segment files given as paths, folders or globs.
+def read_segment_lines(spark: SparkSession, paths, pattern: str = "*") -> DataFrame:
+    """(segment, line_no, line) of segment files given as paths, folders or globs.
 
-    The schema is explicit, never inferred. `segment` names each row's source
-    file, from the scan's file metadata.
+    Only files whose name matches `pattern` are opened. Line numbers put a file's lines in order, with gaps.
     """
     use_utc(spark)
-    raw = spark.read.schema(RECORD_TEXT_SCHEMA).options(**csv_options(quote)).csv(paths)
-    return raw.select(F.col("_metadata.file_name").alias("segment"), *typed_record_columns())
+    text = spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(paths)
+    # A task reads no more bytes, and so no more lines, than lie between the starts of two blocks of a file.
+    line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return text.select(F.col("_metadata.file_name").alias("segment"), line_no.alias("line_no"), F.col("value").alias("line"))
 
 
-def read_segment_lines(spark: SparkSession, paths) -> DataFrame:
-    """Raw lines of segment files, with the file each came from."""
-    return spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("segment"), F.col("value").alias("line")
-    )
+def read_segment_files(spark: SparkSession, paths, pattern: str = "*") -> DataFrame:
+    """Typed records from segment files given as paths, folders or globs, with the file each came from.
+
+    The schema is fixed, never inferred.
+    """
+    return parse_lines(read_segment_lines(spark, paths, pattern))
 
 
 def select_by_glob(df: DataFrame, pattern: str, name_col: str = "segment") -> DataFrame:

@@ -110,7 +110,8 @@ def test_text_after_a_json_value_is_not_json(spark):
     from mentionflow.operators.updates import rejection_reason
 
     good = '{"name":"a","count":1}'
-    rows = [(good, None), (good + " trailing", "not_json"), (good + "," + good, "not_json"), (f" [{good}] ", None), ("[]", None), ("", "not_json"), (None, "null")]
+    rows = [(good, None), (good + " trailing", "not_json"), (good + "," + good, "not_json"), (f" [{good}] ", None), ("[]", None), ("", "not_json"),
+            (good + ',"x"] junk', "not_json"), ('{"name":"b","name":"a","count":1}', None), (None, "null")]
     found = rejection_reason(spark.createDataFrame([(p, "websocket") for p, _ in rows], "payload string, channel string")).collect()
     assert [r.reason for r in found] == [reason for _, reason in rows]
 

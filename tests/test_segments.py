@@ -146,6 +146,19 @@ def test_typed_scan_against_plain_rules(spark):
     assert set(got) == expected_keys
 
 
+def test_quotes_in_fields(spark):
+    rows = {
+        'a\t\t"b\tc"\td': ["a", None, None, "d"],  # the third field must be a number
+        '"a"b\tx\t7\t"a""b"\tz': ["a", None, 7, "a", "z"],
+        'a"b"\t20240101000000\t8\t"rest\tof "\tthe "line': ["a\"b\"", dt.datetime(2024, 1, 1), 8, "rest\tof ", 'the "line'],
+        '""\t"20240101000000"\t"9"\t"open\tto the end\r': [None, dt.datetime(2024, 1, 1), 9, "open\tto the end", None],
+        "\r": None,
+    }
+    table = spark.createDataFrame([(str(k), k, line) for k, line in enumerate(rows)], "segment string, line_no long, line string")
+    found = [list(r)[2:7] for r in S.parse_lines(table).orderBy("line_no").collect()]
+    assert found == [(want + [None] * 5)[:5] for want in rows.values() if want]
+
+
 def test_segment_files_round_trip(spark, tmp_path):
     base = os.path.join(data_root(), "sf0.001")
     lines = pd.read_parquet(os.path.join(base, "gkg_lines.parquet")).sort_values(["segment", "line_no"])
@@ -161,5 +174,7 @@ def test_segment_files_round_trip(spark, tmp_path):
     a = sorted((key(r) for r in from_files.select(*cols).collect()))
     b = sorted((key(r) for r in from_table.select(*cols).collect()))
     assert a == b
-    day = S.select_by_glob(S.read_segment_lines(spark, str(folder)), "2023100[2-3]*")
+    numbered = S.read_segment_lines(spark, str(folder)).orderBy("segment", "line_no").collect()
+    assert [(r.segment, r.line) for r in numbered] == list(zip(lines.segment, lines.line))
+    day = S.read_segment_lines(spark, str(folder), "2023100[2-3]*")
     assert day.count() == lines.segment.str.match(r"2023100[23]").sum()
