@@ -201,11 +201,13 @@ def _remove_outdated(spark: SparkSession, path: str, version: int | None, kept:
             _WRITTEN.discard(folder)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: str, values=None, before: int | None = None) -> DataFrame:
-    """The table as of the versions before `before` (all, if None), optionally only the partitions in `values`."""
+def read_partitions(spark: SparkSession, path: str, schema: str, values: set[str] | Callable[[str], bool] | None = None,
+                    before: int | None = None) -> DataFrame:
+    """The table as of the versions before `before` (all, if None), optionally only the partitions in `values` or for which it holds."""
     version = newest_version(spark, path, before)
     parts = {} if version is None else manifest(spark, path, version)["parts"]
-    chosen = [_folder(path, value, v) for value, v in parts.items() if values is None or value in values]
+    wanted = values if callable(values) else lambda value: values is None or value in values
+    chosen = [_folder(path, value, v) for value, v in parts.items() if wanted(value)]
     return spark.read.schema(schema).parquet(*chosen) if chosen else spark.createDataFrame([], schema)
 
 
