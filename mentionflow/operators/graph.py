@@ -7,6 +7,8 @@ folder so a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,51 +145,52 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.select("node").distinct().join(links, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
-def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 300, checkpoint_every: int = 5) -> DataFrame:
-    """Stationary weighted PageRank: (node, rank), ranks summing to 1.
+def comention_ranks(topic_lists: DataFrame, topics: str = "topics", damping: float = 0.85, tol: float = 1e-12,
+                    max_rounds: int = 200, checkpoint_every: int = 5) -> DataFrame:
+    """Stationary PageRank of all topics: (node, rank), ranks summing to 1.
+
+    Two topics are linked by as many edges as rows hold both, and a topic without links spreads its rank evenly
+    over all. Edges are never built. What a topic gets from a row is the sum over the row less its own share, so
+    a round takes time linear in the mentions, and rows with the same topics count as one with a weight.
 
-    `weights` holds directed (src, dst, w) rows. A node without out-weight
-    spreads its rank evenly over all nodes. Rounds stop when the L1 change
-    falls below `tol`. Edges are cached hash-partitioned by source, so each
-    round shuffles only the per-destination partial sums.
+    As edges have no direction, ranks follow from a symmetric system of equations, which conjugate gradients
+    solve in far fewer rounds than passing rank on would take. They end when ranks are wrong by at most `tol`
+    in total.
     """
-    spark = nodes.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    node_list = nodes.select("node").distinct().repartition(parts, "node").checkpoint()
-    n = node_list.count()
-    out_w = weights.groupBy("src").agg(F.sum("w").alias("_out"))
-    links = (
-        weights.join(out_w, "src")
-        .select(F.col("src").alias("node"), "dst", (F.col("w") / F.col("_out")).alias("p"))
-        .repartition(parts, "node")
-        .checkpoint()
-    )
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    ranks = node_list.join(has_out, "node", "left").select(
-        "node", F.coalesce("_has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint()
-    dangling_mass = F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))
-    dangling = ranks.agg(dangling_mass).first()[0]
-    cached = None
-    for i in range(max_rounds):
-        spread = links.join(ranks.select("node", "rank"), "node").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("p") * F.col("rank")).alias("_in")
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.select("node", "has_out", F.col("rank").alias("_old")).join(spread, "node", "left").select(
-            "node", "has_out", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_old"
-        )
-        checkpointed = (i + 1) % checkpoint_every == 0
-        new = new.checkpoint() if checkpointed else new.persist()
-        # One job per round: the change, and the dangling mass the next round needs.
-        change, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))), dangling_mass).first()
-        if cached is not None:
-            cached.unpersist()
-        cached = None if checkpointed else new
-        ranks = new.drop("_old")
-        if change < tol:
+    rows = topic_lists.where(F.size(topics) > 1).groupBy(topics).agg(F.count(F.lit(1)).cast("double").alias("m"))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    mentions = rows.select("row", "m", (F.size(topics) - 1).alias("others"), F.explode(topics).alias("node")).checkpoint()
+    nodes = topic_lists.select(F.explode(topics).alias("node")).distinct().checkpoint()
+    degrees = mentions.groupBy("node").agg(F.sum(F.col("m") * F.col("others")).alias("links"), F.sum("m").alias("rows"))
+    start = F.lit(1.0)
+    state = degrees.select("node", "links", "rows", F.lit(0.0).alias("x"), start.alias("rest"), (start / F.col("links")).alias("step")).checkpoint()
+    linked, total, error = state.agg(F.count(F.lit(1)), F.sum("links"), F.sum(start / F.col("links"))).first()
+    n = nodes.count()
+    base = (1 - damping) / (n - damping * (n - linked)) if n else 0.0  # the rank of a topic without links
+    cached: list[DataFrame] = []
+    for k in range(max_rounds if linked else 0):
+        # The rest of the equations, summed over all topics, bounds how wrong the ranks are.
+        if base * math.sqrt(total * error) / (1 - damping) < tol:
             break
+        sums = mentions.join(state.select("node", "step"), "node").groupBy("row", "m").agg(F.sum("step").alias("sum"), F.collect_list("node").alias("nodes"))
+        shares = sums.select(F.explode("nodes").alias("node"), (F.col("sum") * F.col("m")).alias("share")).groupBy("node").agg(F.sum("share").alias("share"))
+        moved = F.col("links") * F.col("step") - damping * (F.col("share") - F.col("rows") * F.col("step"))
+        new = state.join(shares, "node").withColumn("moved", moved).drop("share")
+        checkpointed = (k + 1) % checkpoint_every == 0
+        new = new.checkpoint() if checkpointed else new.persist()
+        along = new.agg(F.sum(F.col("step") * F.col("moved"))).first()[0]
+        before, size = error, error / along
+        rest = F.col("rest") - size * F.col("moved")
+        error = new.agg(F.sum(rest * rest / F.col("links"))).first()[0]
+        state = new.select("node", "links", "rows", (F.col("x") + size * F.col("step")).alias("x"), rest.alias("rest"),
+                           (rest / F.col("links") + error / before * F.col("step")).alias("step"))
+        if checkpointed:
+            while cached:
+                cached.pop().unpersist()
+        else:
+            cached.append(new)
     else:
-        raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds; allow more rounds or a larger tolerance")
-    return ranks.select("node", "rank")
+        if linked:
+            raise RuntimeError(f"ranks are still not exact to {tol} after {max_rounds} rounds; allow more rounds or a larger tolerance")
+    ranks = state.select("node", (base * F.col("links") * F.col("x")).alias("rank"))
+    return nodes.join(ranks, "node", "left").select("node", F.coalesce("rank", F.lit(base)).alias("rank"))

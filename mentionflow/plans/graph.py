@@ -111,13 +111,7 @@ def comention_components(spark: SparkSession, base: str) -> DataFrame:
 
 def comention_rank(spark: SparkSession, base: str, tol: float = 1e-12) -> DataFrame:
     """Stationary PageRank of every topic in the weighted co-mention graph."""
-    sets = record_topic_sets(spark, base).select("topics")
-    pairs = G.record_pairs(sets)
-    w = pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    directed = w.select(F.col("name_a").alias("src"), F.col("name_b").alias("dst"), "w").unionByName(
-        w.select(F.col("name_b").alias("src"), F.col("name_a").alias("dst"), "w")
-    )
-    ranks = G.pagerank(topic_nodes(sets), directed, tol=tol)
+    ranks = G.comention_ranks(record_topic_sets(spark, base).select("topics"), tol=tol)
     return ranks.select(F.col("node").alias("topic"), "rank")
 
 
