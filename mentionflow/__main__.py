@@ -20,9 +20,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionflow.plans import archive, attention, changelog, daily, feed, graph, live, messages, names, segments, streams
+from mentionflow.plans import archive, attention, changelog, daily, feed, graph, live, messages, names, segments, stories, streams
 
-_MODULES = (daily, segments, feed, changelog, messages, graph, streams, live, archive, attention, names)
+_MODULES = (daily, segments, feed, changelog, messages, graph, streams, live, archive, attention, names, stories)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
