@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,17 @@ from mentionflow.sources.tables import read_table
 SHINGLE = 4
 #: Texts link when so many percent of the shingles that either has are in both, unless a caller asks for another share.
 PERCENT = 85
-#: Documents whose signatures one task compares.
-RANGE_DOCS = 2000
+#: Shingles that a task sends at once, and that one counts at once.
+PORTION = 4_000_000
+RANGE = 500_000
+#: A shingle is rare if so many sets have it at most.
+RARE = 16
+#: Sets of at most so many shingles have pairs of frequent ones as keys.
+SMALL = 120
 #: Sets compared with each other in one task are at most about twice as many.
 BLOCK_SETS = 800
 #: Pairs of sets with a common shingle that are counted at once.
 PAIRS = 500_000
-#: Candidate sets, of three numbers each, that may go to every task instead of moving all texts to them.
-BROADCAST_SETS = 500_000
 #: Bits of a shingle's hash; the others number the texts of a batch.
 TOKEN_BITS = np.uint64(48)
 TOKEN = (np.uint64(1) << TOKEN_BITS) - np.uint64(1)
@@ -46,87 +49,103 @@ def digests(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def size_classes(largest: int, percent: int) -> np.ndarray:
-    """Lower bounds of classes of set sizes such that linked sets are in one class or in neighbouring ones."""
-    out = [1]
-    while out[-1] <= largest:
-        out.append(out[-1] * 100 // percent + 1)
-    return np.array([*out, out[-1] * 100 // percent + 1])
+def needed(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles a set of each size shares at least with any set that it is linked with."""
+    return -(-sizes * percent // 100)
 
 
-def signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, signature) pairs such that linked texts with different sets have a signature in common.
+def _send_shingles(width: int, ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Deals the shingles of many texts at a time to ranges of hashes.
 
-    Hashes are cut into more classes than linked sets can have differences, so some class holds the
-    same shingles in both; the combination of all shingles in a class is a signature. Each set gets
-    those for the number of classes of its own size and of the next smaller one. Spare classes make up
-    for empty ones; a set with more empty classes than these has them as signatures, too.
+    Each is sent as its hash and the number of its text in the portion. A row of its own lists the texts' sets.
     """
-    sizes = np.diff(bounds)
-    steps = size_classes(int(sizes.max(initial=1)), percent)
-    own = np.searchsorted(steps, sizes, "right") - 1
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    found = []
-    for back in (0, 1):
-        tag = own - back
-        top = steps[np.maximum(tag, 0) + 1] - 1
-        differences = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
-        spare = differences // 16
-        classes = differences + 1 + spare
-        use = (sizes > 0) & (tag >= 0)
-        part = ((tokens >> np.uint64(16)) * classes[owner].astype(np.uint64)) >> np.uint64(32)
-        place = (owner.astype(np.uint64) << np.uint64(40)) | part
-        first = np.flatnonzero(np.append(True, place[1:] != place[:-1])) if len(place) else np.empty(0, np.int64)
-        sums = np.add.reduceat(mix(tokens + np.uint64(1)), first) if len(first) else np.empty(0, np.uint64)
-        texts, parts = owner[first], part[first]
-        short = use & (classes - np.bincount(texts, minlength=len(sizes)) > spare)
-        for t in np.flatnonzero(short):
-            empty = np.setdiff1d(np.arange(classes[t], dtype=np.uint64), parts[slice(*np.searchsorted(texts, [t, t + 1]))])
-            found.append((np.full(len(empty), t), mix(mix(empty + np.uint64(7)) + np.uint64(tag[t]))))
-        keep = use[texts]
-        found.append((texts[keep], mix(sums[keep] + mix(parts[keep] * np.uint64(4096) + tag[texts[keep]].astype(np.uint64)))))
-    return np.concatenate([t for t, _ in found]), np.concatenate([s for _, s in found])
-
-
-def _stars(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, the smallest set of each, and edges from the other sets of a key to that one."""
-    order = np.lexsort((sets, keys))
-    keys, sets = keys[order], sets[order]
-    first = np.append(True, keys[1:] != keys[:-1]) if len(keys) else np.empty(0, bool)
-    heads = sets[first][np.cumsum(first) - 1]
-    other = sets != heads
-    return keys[first], sets[first], np.unique(np.stack([sets[other], heads[other]], 1), axis=0)
-
-
-def candidate_edges(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(src, dst): digests of sets that have a signature in common, as stars instead of all pairs.
-
-    Each task sends a signature only once, however many of its texts have it, so that a signature
-    of very many copies doesn't gather in one place.
-    """
-    ranges = 1 + docs.count() // RANGE_DOCS
+
+    def portion(values: list[np.ndarray], sets: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
+        values, sets, sizes = np.sort(np.concatenate(values)), np.concatenate(sets), np.concatenate(sizes)
+        name = int(mix(np.bitwise_xor.reduce(sets.view(np.uint64), keepdims=True)).view(np.int64)[0])
+        cuts = np.searchsorted(values, np.array([(k << 64) // ranges for k in range(ranges)], np.uint64))
+        cuts = np.append(cuts, len(values))
+        used = np.flatnonzero(np.diff(cuts))
+        lists = lambda array, kind: pa.ListArray.from_arrays(pa.array([0] * len(used) + [0, len(array)], pa.int32()), pa.array(array, kind))
+        tokens = pa.ListArray.from_arrays(pa.array([*cuts[used], len(values), len(values)], pa.int32()), pa.array(values.view(np.int64)))
+        columns = [pa.array([*used, name % ranges], pa.int64()), pa.array([name] * (len(used) + 1)), tokens, lists(sets, pa.int64()), lists(sizes, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["range", "portion", "tokens", "sets", "sizes"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, sets, sizes, texts, held = [], [], [], 0, 0
         for batch in small_batches(batches):
             tokens, bounds = shingle_sets(batch.column("text"), width)
-            texts, keys = signatures(tokens, bounds, percent)
-            keys, heads, edges = _stars(keys, digests(tokens, bounds)[texts])
-            cuts = np.searchsorted(keys, [(k << 64) // ranges for k in range(ranges)] + [(1 << 64) - 1]).tolist()
-            cuts[-1] = len(keys)
-            cut = lambda values: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, pa.int64()))
-            shares = np.linspace(0, len(edges), ranges + 1).astype(np.int32)
-            share = lambda values: pa.ListArray.from_arrays(pa.array(shares), pa.array(values, pa.int64()))
-            columns = [pa.array(range(ranges), pa.int64()), cut(keys.view(np.int64)), cut(heads), share(edges[:, 0]), share(edges[:, 1])]
-            lists = pa.RecordBatch.from_arrays(columns, ["range", "keys", "heads", "src", "dst"])
-            yield lists.filter(pa.array((np.diff(cuts) > 0) | (np.diff(shares) > 0)))
-
-    def meet(table: pa.Table) -> pa.Table:
-        keys, heads, src, dst = (table[c].combine_chunks().flatten().to_numpy() for c in ("keys", "heads", "src", "dst"))
-        edges = np.unique(np.concatenate([np.stack([src, dst], 1), _stars(keys, heads)[2]]), axis=0)
-        return pa.table({"src": edges[:, 0], "dst": edges[:, 1]})
-
-    lists = "range long, keys array<bigint>, heads array<bigint>, src array<bigint>, dst array<bigint>"
-    return docs.select("text").mapInArrow(send, lists).groupBy("range").applyInArrow(meet, "src long, dst long")
+            if texts + len(batch) > 1 << 16 or held > PORTION:
+                yield portion(values, sets, sizes)
+                values, sets, sizes, texts, held = [], [], [], 0, 0
+            place = np.repeat(np.arange(texts, texts + len(batch), dtype=np.uint64), np.diff(bounds))
+            values.append((tokens << np.uint64(16)) | place)
+            sets.append(digests(tokens, bounds))
+            sizes.append(np.diff(bounds))
+            texts, held = texts + len(batch), held + len(tokens)
+        if texts:
+            yield portion(values, sets, sizes)
+
+    return send
+
+
+def _count_shingles(table: pa.Table) -> pa.Table:
+    """The shingles of a range that several sets have, with their number. Rows that list sets pass unchanged."""
+    lists = table["tokens"].combine_chunks()
+    bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    values = lists.flatten().to_numpy().view(np.uint64)
+    _, place, counts = np.unique(values >> np.uint64(16), return_inverse=True, return_counts=True)
+    shared = counts[place] > 1
+    cuts = pa.array(np.append(0, np.cumsum(shared))[bounds], pa.int32())
+    tokens = pa.ListArray.from_arrays(cuts, pa.array(values[shared].view(np.int64)))
+    return pa.table({"portion": table["portion"], "tokens": tokens, "counts": pa.ListArray.from_arrays(cuts, pa.array(counts[place][shared])), "sets": table["sets"], "sizes": table["sizes"]})
+
+
+def _choose_keys(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Keys of a portion's sets, of which any two linked sets have one in common.
+
+    Linked sets share most shingles, so they share one of the first few in any order, and two if these are one
+    more. The rarest come first. Those that few sets have are keys by themselves, and frequent ones are in pairs.
+    Larger sets would have too many pairs, so all of their first shingles are keys by themselves. Sets with
+    enough shingles of their own have no keys.
+    """
+
+    def choose(table: pa.Table) -> pa.Table:
+        values, counts, sets, sizes = (table[c].combine_chunks().flatten().to_numpy() for c in ("tokens", "counts", "sets", "sizes"))
+        values = values.view(np.uint64)
+        text, token = (values & np.uint64(0xFFFF)).astype(np.int64), values >> np.uint64(16)
+        order = np.lexsort((token, counts, text))
+        text, token, counts = text[order], token[order], counts[order]
+        shared = np.bincount(text, minlength=len(sizes))
+        place = np.arange(len(text)) - np.repeat(np.cumsum(shared) - shared, shared) + (sizes - shared)[text]
+        first = (sizes - needed(sizes, percent) + 1)[text]
+        large, rare = sizes[text] >= SMALL * percent // 100, counts <= RARE
+        alone = (rare & (place <= first)) | (large & (place < first))
+        keys, owners = [mix(token[alone])], [text[alone]]
+        paired = ~rare & (place <= first) & (sizes[text] <= SMALL)
+        text, token = text[paired], token[paired]
+        cuts = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.empty(0, np.int64)
+        for low, high in zip(cuts, np.append(cuts[1:], len(text))):
+            a, b = np.triu_indices(high - low, 1)
+            tokens = np.sort(token[low:high])
+            keys.append(mix(mix(tokens[a]) + tokens[b]))
+            owners.append(np.full(len(a), text[low]))
+        return pa.table({"key": np.concatenate(keys).view(np.int64), "set_id": sets[np.concatenate(owners)]})
+
+    return choose
+
+
+def candidate_edges(texts: DataFrame, shingles: int, width: int, percent: int) -> DataFrame:
+    """(src, dst): sets that have a key in common, each joined to the smallest one with that key.
+
+    `texts` has one text of each set, and all together have so many shingles.
+    """
+    kinds = "portion long, tokens array<bigint>, {}sets array<bigint>, sizes array<bigint>"
+    sent = texts.select("text").mapInArrow(_send_shingles(width, 1 + shingles // RANGE), "range long, " + kinds.format(""))
+    counted = sent.groupBy("range").applyInArrow(_count_shingles, kinds.format("counts array<bigint>, "))
+    keys = stored(counted.groupBy("portion").applyInArrow(_choose_keys(percent), "key long, set_id long"), "keys")
+    smallest = keys.groupBy("key").agg(F.min("set_id").alias("dst"), F.max("set_id").alias("_last")).where("dst <> _last")
+    return keys.join(smallest, "key").where("set_id <> dst").select(F.col("set_id").alias("src"), "dst").distinct()
 
 
 def verified_links(sizes: np.ndarray, tokens: list[np.ndarray], percent: int) -> np.ndarray:
@@ -170,8 +189,7 @@ def linked_sets(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
     are compared in a task of their own.
     """
     blocks = groups.groupBy("candidates").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
-    few = groups.count() <= BROADCAST_SETS
-    texts = docs.select("doc_id", "text").join(F.broadcast(groups) if few else groups, "doc_id")
+    texts = docs.select("doc_id", "text").join(groups, "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -210,10 +228,11 @@ def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = stored(docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long"), "sets")
-    edges = stored(candidate_edges(docs, width, percent), "edges")
+    firsts = stored(described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), "firsts")
+    shingles = firsts.agg(F.sum("n")).first()[0] or 0
+    edges = stored(candidate_edges(docs.join(firsts, "doc_id", "left_semi"), shingles, width, percent), "edges")
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     candidates = connected_components(ends, edges).withColumnsRenamed({"node": "set_id", "label": "candidates"})
-    firsts = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     groups = stored(firsts.join(candidates, "set_id").select("doc_id", "set_id", "candidates"), "groups")
     links = stored(linked_sets(docs, groups, width, percent), "links")
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
