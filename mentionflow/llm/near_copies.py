@@ -21,6 +21,8 @@ PERCENT = 85
 #: Shingles that a task sends at once, and that one counts at once.
 PORTION = 4_000_000
 RANGE = 500_000
+#: Sets with more than MANY copies are counted once, up to so many sets. This only saves work.
+MANY, MANY_SETS = 8, 100_000
 #: A shingle is rare if so many sets have it at most.
 RARE = 16
 #: Sets of at most so many shingles have pairs of frequent ones as keys.
@@ -54,11 +56,13 @@ def needed(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // 100)
 
 
-def _send_shingles(width: int, ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _send_shingles(width: int, ranges: int, firsts: dict) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Deals the shingles of many texts at a time to ranges of hashes.
 
     Each is sent as its hash and the number of its text in the portion. A row of its own lists the texts' sets.
+    `firsts` names the document that counts for some sets.
     """
+    often = np.array(sorted(firsts), np.int64)
 
     def portion(values: list[np.ndarray], sets: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
         values, sets, sizes = np.sort(np.concatenate(values)), np.concatenate(sets), np.concatenate(sizes)
@@ -78,10 +82,14 @@ def _send_shingles(width: int, ranges: int) -> Callable[[Iterator[pa.RecordBatch
             if texts + len(batch) > 1 << 16 or held > PORTION:
                 yield portion(values, sets, sizes)
                 values, sets, sizes, texts, held = [], [], [], 0, 0
-            place = np.repeat(np.arange(texts, texts + len(batch), dtype=np.uint64), np.diff(bounds))
-            values.append((tokens << np.uint64(16)) | place)
-            sets.append(digests(tokens, bounds))
-            sizes.append(np.diff(bounds))
+            names, lengths = digests(tokens, bounds), np.diff(bounds)
+            repeated = np.zeros(len(batch), bool)
+            for k in np.flatnonzero(np.isin(names, often)):
+                repeated[k] = batch.column("doc_id")[int(k)].as_py() != firsts[int(names[k])]
+            place = np.repeat(np.arange(texts, texts + len(batch), dtype=np.uint64), lengths)
+            values.append(((tokens << np.uint64(16)) | place)[~np.repeat(repeated, lengths)])
+            sets.append(names)
+            sizes.append(np.where(repeated, 0, lengths))
             texts, held = texts + len(batch), held + len(tokens)
         if texts:
             yield portion(values, sets, sizes)
@@ -135,13 +143,13 @@ def _choose_keys(percent: int) -> Callable[[pa.Table], pa.Table]:
     return choose
 
 
-def candidate_edges(texts: DataFrame, shingles: int, width: int, percent: int) -> DataFrame:
-    """(src, dst): sets that have a key in common, each joined to the smallest one with that key.
-
-    `texts` has one text of each set, and all together have so many shingles.
-    """
+def candidate_edges(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
+    """(src, dst): sets that have a key in common, each joined to the smallest one with that key."""
+    shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
+    copied = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY)
+    firsts = {row.set_id: row.doc_id for row in copied.orderBy(F.desc("n"), "set_id").limit(MANY_SETS).collect()}
     kinds = "portion long, tokens array<bigint>, {}sets array<bigint>, sizes array<bigint>"
-    sent = texts.select("text").mapInArrow(_send_shingles(width, 1 + shingles // RANGE), "range long, " + kinds.format(""))
+    sent = docs.mapInArrow(_send_shingles(width, 1 + shingles // RANGE, firsts), "range long, " + kinds.format(""))
     counted = sent.groupBy("range").applyInArrow(_count_shingles, kinds.format("counts array<bigint>, "))
     keys = stored(counted.groupBy("portion").applyInArrow(_choose_keys(percent), "key long, set_id long"), "keys")
     smallest = keys.groupBy("key").agg(F.min("set_id").alias("dst"), F.max("set_id").alias("_last")).where("dst <> _last")
@@ -228,11 +236,10 @@ def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = stored(docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_id long"), "sets")
-    firsts = stored(described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")), "firsts")
-    shingles = firsts.agg(F.sum("n")).first()[0] or 0
-    edges = stored(candidate_edges(docs.join(firsts, "doc_id", "left_semi"), shingles, width, percent), "edges")
+    edges = stored(candidate_edges(docs, described, width, percent), "edges")
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     candidates = connected_components(ends, edges).withColumnsRenamed({"node": "set_id", "label": "candidates"})
+    firsts = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     groups = stored(firsts.join(candidates, "set_id").select("doc_id", "set_id", "candidates"), "groups")
     links = stored(linked_sets(docs, groups, width, percent), "links")
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)

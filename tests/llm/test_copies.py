@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from mentionflow.llm import near_copies as near_copies_module
 from mentionflow.llm import repeated_text
 from mentionflow.llm.near_copies import near_copies
 from mentionflow.llm.suffixes import suffix_array
@@ -31,8 +32,11 @@ def components(rows, width, percent):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-@pytest.mark.parametrize("options", [{}, {"width": 5, "percent": 80}])
-def test_near_copies_match_comparison_of_all_pairs(spark, options):
+@pytest.mark.parametrize("options, portion", [({}, 4_000_000), ({"width": 5, "percent": 80}, 900)])
+def test_near_copies_match_comparison_of_all_pairs(spark, monkeypatch, options, portion):
+    limits = {"PORTION": portion, "RANGE": portion} | ({"RARE": 2, "SMALL": 14} if portion < 1000 else {})
+    for name, value in limits.items():
+        monkeypatch.setattr(near_copies_module, name, value)
     rng = random.Random(3)
     words, rows = [f"w{k}" for k in range(300)], []
     for _ in range(24):
@@ -42,6 +46,7 @@ def test_near_copies_match_comparison_of_all_pairs(spark, options):
             for _ in range(rng.choice([0, 1, 1, 2, 4])):
                 copy[(at := rng.randrange(len(copy))) : at + rng.randrange(2)] = [rng.choice(words)]
             rows.append((len(rows), " ".join(copy)))
+    rows += [(8000 + k, rows[5][1]) for k in range(30)]  # many copies
     rows += [(9000, None), (9001, ""), (9002, " \t"), (9003, "One two THREE four"), (9004, "one two three four")]
     found = near_copies(spark.createDataFrame([(*row, "x", 1) for row in rows], DOCS), **options).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows, **{"width": 4, "percent": 85} | options)
