@@ -23,8 +23,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return docs.join(good.select("doc_id"), "doc_id", "left_semi")
 
 
+def each_id_once(docs: DataFrame) -> DataFrame:
+    """Documents without repeated deliveries: of rows with the same id, the smallest stays. All other rows stay in place."""
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    repeated = stored(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(chosen)
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies: texts that share 80 % of their runs of five words."""
+    """The document with the smallest id of each group of near copies: texts that share 80 % of their runs of five words.
+
+    A document that was delivered several times stays once.
+    """
+    docs = each_id_once(docs)
     firsts = near_copies(docs, width=5, percent=80).where("doc_id = component_id")
     return docs.join(firsts.select("doc_id"), "doc_id", "left_semi")
 
