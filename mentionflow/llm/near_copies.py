@@ -19,8 +19,8 @@ SHINGLE = 4
 #: Texts link when so many percent of the shingles that either has are in both, unless a caller asks for another share.
 PERCENT = 85
 #: Shingles that a task sends at once, and that one counts at once.
-PORTION = 4_000_000
-RANGE = 500_000
+PORTION = 1_000_000
+RANGE = 300_000
 #: Sets with more than MANY copies are counted once, up to so many sets. This only saves work.
 MANY, MANY_SETS = 8, 100_000
 #: A shingle is rare if so many sets have it at most.

@@ -32,7 +32,7 @@ def components(rows, width, percent):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
-@pytest.mark.parametrize("options, portion", [({}, 4_000_000), ({"width": 5, "percent": 80}, 900)])
+@pytest.mark.parametrize("options, portion", [({}, 1_000_000), ({"width": 5, "percent": 80}, 900)])
 def test_near_copies_match_comparison_of_all_pairs(spark, monkeypatch, options, portion):
     limits = {"PORTION": portion, "RANGE": portion} | ({"RARE": 2, "SMALL": 14} if portion < 1000 else {})
     for name, value in limits.items():
