@@ -27,8 +27,8 @@ MANY, MANY_SETS = 8, 100_000
 RARE = 16
 #: Sets of at most so many shingles have pairs of frequent ones as keys.
 SMALL = 120
-#: Sets compared with each other in one task are at most about twice as many.
-BLOCK_SETS = 800
+#: Sets compared with each other in one task are at most about twice as many, and have twice as many shingles.
+BLOCK_SETS, BLOCK_SHINGLES = 800, 300_000
 #: Pairs of sets with a common shingle that are counted at once.
 PAIRS = 500_000
 #: Bits of a shingle's hash; the others number the texts of a batch.
@@ -193,11 +193,13 @@ def verified_links(sizes: np.ndarray, tokens: list[np.ndarray], percent: int) ->
 def linked_sets(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """(src, dst): exact links that connect the sets of each candidate group.
 
-    `groups` has (doc_id, set_id, candidates). Large groups are cut into blocks, and every two blocks
+    `groups` has (doc_id, set_id, n_shingles, candidates). Large groups are cut into blocks, and every two blocks
     are compared in a task of their own.
     """
-    blocks = groups.groupBy("candidates").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
-    texts = docs.select("doc_id", "text").join(groups, "doc_id")
+    blocks = groups.groupBy("candidates").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    )
+    texts = docs.select("doc_id", "text").join(groups.drop("n_shingles"), "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -209,6 +211,7 @@ def linked_sets(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
         ids, tokens = table["set_id"].to_numpy(), [x.values.to_numpy() for x in table["tokens"]]
         first = verified_links(np.array([len(t) for t in tokens]), tokens, percent)
         other = first != np.arange(len(ids))
+        pa.default_memory_pool().release_unused()
         return pa.table({"src": ids[other], "dst": ids[first[other]]})
 
     sets = texts.select("set_id", "candidates", "text").mapInArrow(read, "set_id long, candidates long, tokens array<bigint>")
@@ -239,8 +242,8 @@ def near_copies(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
     edges = stored(candidate_edges(docs, described, width, percent), "edges")
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     candidates = connected_components(ends, edges).withColumnsRenamed({"node": "set_id", "label": "candidates"})
-    firsts = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    groups = stored(firsts.join(candidates, "set_id").select("doc_id", "set_id", "candidates"), "groups")
+    firsts = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    groups = stored(firsts.join(candidates, "set_id").select("doc_id", "set_id", "n_shingles", "candidates"), "groups")
     links = stored(linked_sets(docs, groups, width, percent), "links")
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
     joined = firsts.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
