@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionflow.llm.storage import stored
-from mentionflow.llm.words import BLANKS, mix, shingle_hashes, small_batches, split_words
+from mentionflow.llm.words import BLANKS, mix, release_memory, shingle_hashes, small_batches, split_words
 from mentionflow.operators.graph import connected_components
 from mentionflow.sources.tables import read_table
 
@@ -211,7 +211,7 @@ def linked_sets(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
         ids, tokens = table["set_id"].to_numpy(), [x.values.to_numpy() for x in table["tokens"]]
         first = verified_links(np.array([len(t) for t in tokens]), tokens, percent)
         other = first != np.arange(len(ids))
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.table({"src": ids[other], "dst": ids[first[other]]})
 
     sets = texts.select("set_id", "candidates", "text").mapInArrow(read, "set_id long, candidates long, tokens array<bigint>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -58,11 +59,21 @@ class Words:
     bounds: np.ndarray
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that arrays with a value for each byte or word stay small."""
     for batch in batches:
         for low in range(0, len(batch), rows):
             yield batch.slice(low, rows)
+        del batch
+        release_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
