@@ -29,6 +29,8 @@ RARE = 16
 SMALL = 120
 #: Sets compared with each other in one task are at most about twice as many, and have twice as many shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 800, 300_000
+#: Candidate sets, of three numbers each, that may go to every task instead of moving all texts to them.
+BROADCAST_SETS = 500_000
 #: Pairs of sets with a common shingle that are counted at once.
 PAIRS = 500_000
 #: Bits of a shingle's hash; the others number the texts of a batch.
@@ -199,7 +201,8 @@ def linked_sets(docs: DataFrame, groups: DataFrame, width: int, percent: int) ->
     blocks = groups.groupBy("candidates").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    texts = docs.select("doc_id", "text").join(groups.drop("n_shingles"), "doc_id")
+    wanted = groups.drop("n_shingles")
+    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if groups.count() <= BROADCAST_SETS else wanted, "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
