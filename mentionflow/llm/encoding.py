@@ -24,14 +24,26 @@ def default_tokenizer() -> str:
 def encoder(path: str) -> Callable[[str | None], np.ndarray]:
     """A function from a text to its ids as unsigned 32-bit integers; the worker keeps it from task to task.
 
-    Strings of special tokens in a text are ordinary text. A null text has no ids.
+    The ids are those of the JSON tokenizer of the same name beside the rank file, which also lists the special
+    tokens; their strings in a text become their ids. It encodes the few texts that the faster ranks can't,
+    such as those with hundreds of thousands of blanks in a row. A null text has no ids.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
+    tokenizer = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+    special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text or "", disallowed_special=())
+    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str | None) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def document_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -93,7 +93,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     at most `capacity` rows, reaches the driver.
     """
     group, number = "_group", "_number"
-    pieces = stored(pieces.drop("sequence_id", "offset").withColumn(group, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS))), "pieces")
+    inner = {c: c if c in ("doc_id", "piece", "length") else f"_column{k}" for k, c in enumerate(pieces.columns) if c not in ("sequence_id", "offset")}
+    pieces = pieces.select(*(F.col(f"`{c}`").alias(name) for c, name in inner.items()))
+    pieces = stored(pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS))), "pieces")
     sizes = pieces.groupBy("length", group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("length").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
@@ -113,7 +115,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     within = Window.partitionBy("length", group).orderBy("doc_id", "piece")
     numbered = pieces.withColumn(number, F.row_number().over(within) - 1).join(starts, ["length", group])
     placed = numbered.withColumn("_place", place("length", F.col("_first") + F.col(number)))
-    return placed.select(*[c for c in pieces.columns if c != group], "_place.*")
+    return placed.select(*(F.col(name).alias(c) for c, name in inner.items()), "_place.*")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentionflow.llm.encoding import default_tokenizer, document_tokens
+from mentionflow.llm.storage import stored
 from mentionflow.sources.tables import read_table
 
 #: Lengths are summed within blocks of this many first, so that no task gets all of them.
@@ -57,4 +58,5 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Token totals, quantiles and truncated totals of all documents for every context limit."""
-    return context_totals(length_histogram(document_tokens(read_table(spark, base, "documents"), default_tokenizer())))
+    lengths = document_tokens(read_table(spark, base, "documents"), default_tokenizer())
+    return context_totals(stored(length_histogram(lengths), "lengths"))

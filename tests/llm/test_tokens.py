@@ -16,8 +16,7 @@ TEXTS = [None, "", "a", "It's  two\n\n lines ", "é <|endoftext|> ü", "word " *
 
 def test_ids_equal_those_of_the_json_tokenizer():
     tokenizer = Tokenizer.from_file(default_tokenizer().replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
-    for text in TEXTS:
+    for text in [*TEXTS, " " * 1_000_000, "a<|endoftext|>" + "\t" * 1_000_000 + "b"]:
         assert list(encoder(default_tokenizer())(text)) == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -50,9 +49,10 @@ def test_fullest_combination_matches_trying_all():
 
 
 def test_pack_takes_an_empty_table_and_repeated_rows(spark):
-    schema = "doc_id long, piece int, length long, note string"
+    schema = "doc_id long, _first int, piece int, length long, _place string"
     assert pack(spark.createDataFrame([], schema)).count() == 0
-    packed = pack(spark.createDataFrame([(1, 0, 1024, None)] * 4, schema))
+    packed = pack(spark.createDataFrame([(1, 7, 0, 1024, None)] * 4, schema))
+    assert packed.columns == ["doc_id", "_first", "piece", "length", "_place", "sequence_id", "offset"] and packed.first()._first == 7
     assert sorted((r.sequence_id, r.offset) for r in packed.collect()) == [(0, 0), (0, 1024), (1, 0), (1, 1024)]
 
 
