@@ -31,8 +31,8 @@ def encoder(path: str) -> Callable[[str | None], np.ndarray]:
     import tiktoken
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
-    special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    complete = os.path.splitext(path)[0] + ".json"
+    special = {token.content: number for number, token in Tokenizer.from_file(complete).get_added_tokens_decoder().items()}
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
@@ -41,7 +41,7 @@ def encoder(path: str) -> Callable[[str | None], np.ndarray]:
         try:
             return encoding.encode_to_numpy(text or "", allowed_special="all")
         except ValueError:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(Tokenizer.from_file(complete).encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from importlib.resources import files
@@ -18,13 +19,22 @@ from mentionflow.sources.tables import read_table
 DROPPED = "script|style|title|textarea|noscript|template|iframe|select|button|object|canvas"
 #: The rest of a tag after its name. Only values after an equals sign are quoted, and these may contain '>'.
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-#: Drawings and formulas are dropped, too, but have no content if their tag ends in '/>'.
-MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<dropped>{DROPPED})(?=[\s/>]){ATTRIBUTES}>.*?(?:</(?P=dropped)\s*>|\Z)"
-    rf"|<(?P<drawing>svg|math)(?=[\s/>]){ATTRIBUTES}>(?:(?<=/>)|.*?(?:</(?P=drawing)\s*>|\Z))"
-    rf"|<(?P<closing>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{ATTRIBUTES}|[^>]*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+
+
+def markup(attributes: str) -> re.Pattern[str]:
+    """Comments, tags, and elements to drop with their content. Of a tag that never ends, only the start is found, as `endless`.
+
+    Drawings and formulas are dropped, too, but have no content if their tag ends in '/>'.
+    """
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<(?P<dropped>{DROPPED})(?=[\s/>]){attributes}>.*?(?:</(?P=dropped)\s*+>|\Z)"
+        rf"|<(?P<drawing>svg|math)(?=[\s/>]){attributes}>(?:(?<=/>)|.*?(?:</(?P=drawing)\s*+>|\Z))"
+        rf"|<(?P<closing>/?)(?P<name>[a-z][^\s/>]*+)(?:(?P<attributes>{attributes})>|(?P<endless>))|<[!?][^>]*+>",
+        re.DOTALL | re.IGNORECASE,
+    )
+
+
+QUOTED, UNQUOTED = markup(ATTRIBUTES), markup("[^>]*+")
 #: Elements inside a block; all others end it.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -32,33 +42,68 @@ INLINE = frozenset(
 #: Elements that may stand around blocks and say what they are.
 CONTAINERS = frozenset("article main nav header footer aside form div section ul ol table dialog menu figure body".split())
 ASIDES = frozenset("nav footer aside form dialog menu".split())
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-#: Words in class names, ids and roles of parts that are not the article.
-ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent notice alert popup modal "
-    "comment comments reply replies respond disqus sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead topbar "
-    "share sharing social related recommended newsletter subscribe subscription login signup search widget pagination contentinfo "
-    "complementary toolbar".split()
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))""", re.IGNORECASE)
+WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
+#: What the names of a part say: it may be about a topic of that name, is not the article, or isn't even if it holds articles.
+TOPIC, ASIDE, FOREIGN = 1, 2, 3
+#: Words in class names, ids and roles, by what they say.
+NAME_WORDS = {
+    word: level
+    for level, words in {
+        TOPIC: "social related recommended search share sharing alert menu subscription login signup",
+        ASIDE: "banner promo promotion popup modal notice sidebar nav navbar navigation breadcrumb breadcrumbs footer masthead topbar "
+        "newsletter subscribe widget pagination contentinfo complementary toolbar",
+        FOREIGN: "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored cookie cookies consent "
+        "comment comments reply replies respond disqus",
+    }.items()
+    for word in words.split()
+}
+#: Words that may stand beside those, as in `comment-list`; with any other, as in `with-sidebar`, a name says nothing.
+GENERAL_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons center container content entry form global group header icons inner item "
+    "items left links list main media message outer page panel post posts primary right row secondary section site slot text thread title top "
+    "unit wrap wrapper zone".split()
 )
 FEATURES = ["words", "link_density", "words_before", "density_before", "words_after", "density_after", "aside", "article"]
 
 
-def page_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
-    """Text blocks of a page in order: (text, share of words in links, in an aside part, in an article)."""
-    blocks: list[tuple[str, float, bool, bool]] = []
+def name_level(name: str) -> int:
+    """What a class name, id or role says about its part, 0 for nothing."""
+    words = [word.lower() for word in WORDS.findall(name)]
+    levels = [NAME_WORDS.get(word, 0) for word in words]
+    return max(levels, default=0) if all(level or word in GENERAL_WORDS or word.isdigit() for word, level in zip(words, levels)) else 0
+
+
+def page_tags(html: str) -> Iterator[re.Match[str]]:
+    """All markup of a page, in time linear in its length. From a tag on whose quotes never close, quotes mean nothing."""
+    pattern, at = QUOTED, 0
+    while tag := pattern.search(html, at):
+        if tag["endless"] is None:
+            yield tag
+            at = tag.end()
+        else:
+            pattern, at = UNQUOTED, tag.start()
+
+
+def page_blocks(html: str) -> list[tuple[str, float, int, bool]]:
+    """Text blocks of a page in order: (text, share of words in links, what the names around it say, in an article)."""
+    blocks: list[tuple[str, float, int, bool]] = []
     parts: list[tuple[str, bool]] = []
-    open_parts: list[tuple[str, bool, bool]] = []
+    open_parts: list[tuple[str, int, bool]] = []
+    open_names: Counter[str] = Counter()
+    end = html.rfind(">") + 1
+    html = html[:end] + re.sub("<(?!!--)", "&lt;", html[end:])  # no tag ends there
     linked, at = False, 0
 
     def end_block() -> None:
         text = " ".join(unescape("".join(part for part, _ in parts)).split())
         if text:
             links = sum(len(unescape(part).split()) for part, link in parts if link)
-            _, aside, article = open_parts[-1] if open_parts else ("", False, False)
+            _, aside, article = open_parts[-1] if open_parts else ("", 0, False)
             blocks.append((text, min(1.0, links / len(text.split())), aside, article))
         parts.clear()
 
-    for tag in MARKUP.finditer(html):
+    for tag in page_tags(html):
         if tag.start() > at:
             parts.append((html[at : tag.start()], linked))
         at = tag.end()
@@ -76,22 +121,27 @@ def page_blocks(html: str) -> list[tuple[str, float, bool, bool]]:
             continue
         linked = False
         if closing:
-            depth = next((k for k in range(len(open_parts) - 1, -1, -1) if open_parts[k][0] == name), None)
-            if depth is not None:
-                del open_parts[depth:]
+            while open_names[name]:
+                last = open_parts.pop()[0]
+                open_names[last] -= 1
+                if last == name:
+                    break
         else:
-            _, aside, article = open_parts[-1] if open_parts else ("", False, False)
-            named = {x for found in NAMES.findall(tag["attributes"]) for x in "".join(found).lower().split()} if name != "body" else set()
-            aside &= name not in ("article", "main")  # what stands around an article says nothing about its text
-            aside |= name in ASIDES or name == "header" and not article or bool(named & ASIDE_NAMES)
-            open_parts.append((name, aside, article or name in ("article", "main")))
+            _, aside, article = open_parts[-1] if open_parts else ("", 0, False)
+            named = [x for found in NAMES.findall(tag["attributes"]) for x in "".join(found).split()] if name != "body" else []
+            if name in ("article", "main") and aside < FOREIGN:
+                aside = 0  # what stands around an article says nothing about its text, unless it is a comment or advert
+            if name in ASIDES or name == "header" and not article:
+                aside = max(aside, ASIDE)
+            open_parts.append((name, max(aside, *map(name_level, named), 0), article or name in ("article", "main")))
+            open_names[name] += 1
     if at < len(html):
         parts.append((html[at:], linked))
     end_block()
     return blocks
 
 
-def block_features(blocks: list[tuple[str, float, bool, bool]]) -> np.ndarray:
+def block_features(blocks: list[tuple[str, float, int, bool]]) -> np.ndarray:
     """A row of FEATURES for each block; beyond the ends of the page, neighbours have no words."""
     own = np.array([[len(text.split()), density] for text, density, _, _ in blocks], float).reshape(-1, 2)
     around = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])

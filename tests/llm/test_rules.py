@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -136,6 +137,33 @@ def test_page_text_depends_on_words_and_links_where_names_mislead():
     assert main_text("<main><h2><a href=x>Title</a></h2><p>Short text.</main>", tree) == "Title\n\nShort text."
 
 
+def test_page_text_leaves_out_comments_notices_and_adverts_in_any_markup():
+    """All pages are made up for the test."""
+    text, tree = "A long text about the matter at hand. " * 10, labelled_tree()
+    for part in ("section class='comments'", "div class=comment-list", "div id='cookie-notice'", "div class='box adSlot'"):
+        assert main_text(f"<article><p>News.</p><{part}><article><p>{text}</article></{part.split()[0]}></article>", tree) == "News."
+    assert main_text(f"<article><section class='social'><p>{text}</section></article>", tree) == text.strip()
+    assert main_text("<div><p>It rained.</p><p>We stayed at home all day.</p><p>Then it was dry.</p></div>", tree) == (
+        "It rained.\n\nWe stayed at home all day.\n\nThen it was dry."
+    )
+
+
+@pytest.mark.parametrize("part", ["<div ", '<a b="', "<p a='\">", "<script ", "<!--", "<!", "</ul>", "<svg a='"])
+def test_malformed_pages_take_linear_time(part):
+    """A million characters of broken markup, made up for the test; work that grows with the square would take hours."""
+    start = time.process_time()
+    page_blocks("<div>" * 50_000 + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
+def test_text_after_an_endless_tag_stays():
+    assert [block[0] for block in page_blocks("<p>One <b>two</b></p><p a='>Three</p><p>four < five <")] == ["One two", "Three", "four < five <"]
+
+
+def test_page_text_of_an_empty_table(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string, text int")).count() == 0
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 25, 5000, 700])
 def test_archives_return_every_page_from_any_split(spark, tmp_path, block_bytes):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"  # made up: a record inside a page
