@@ -112,6 +112,7 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = WINDOW, within
             blocks.append(block)
             block = []
     blocks += [block] if block or not blocks else []
+    index = index.withColumn("shard", F.monotonically_increasing_id())
     if len(blocks) > 1:
         index = stored(index, "index")
     kind = index.schema["doc_ids"].dataType.elementType.simpleString()
@@ -149,18 +150,21 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = WINDOW, within
                             pa.array(np.diff(bounds)),
                             pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hits, pa.int32())),
                             pa.array([sorted(x - {None}) for x in named], pa.list_(pa.string())),
+                            pa.array([batch.column("shard")[k].as_py()] * len(named), pa.int64()),
+                            pa.array(range(len(named)), pa.int32()),
                         ],
-                        ["doc_id", "n_words", "hits", "items"],
+                        ["doc_id", "n_words", "hits", "items", "shard", "place"],
                     )
 
-        return index.mapInArrow(scan, f"doc_id {kind}, n_words long, hits array<int>, items array<string>")
+        return index.mapInArrow(scan, f"doc_id {kind}, n_words long, hits array<int>, items array<string>, shard long, place int")
 
     found = [search(block) for block in blocks]
     if len(found) == 1:
-        return found[0]
-    merged = reduce(DataFrame.unionAll, found).groupBy("doc_id")
+        return found[0].drop("shard", "place")
+    merged = reduce(DataFrame.unionAll, found).groupBy("shard", "place")  # not by doc_id, which may be repeated
     parts = {c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items")}
-    return merged.agg(F.max("n_words").alias("n_words"), parts["hits"], parts["items"])
+    merged = merged.agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), parts["hits"], parts["items"])
+    return merged.drop("shard", "place")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -169,7 +173,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are compared without case and punctuation, in runs of 13, or whole items if shorter. A
     document is contaminated if a twentieth of its words or more lie in such runs. Returns doc_id,
     n_words, n_hit, n_items, `items_sha256` over the comma-joined ids of the items found, and
-    contaminated, for each document; null texts have no words.
+    contaminated, for each row of `docs`, also if several have the same id; null texts have no words.
     """
     found = find_phrases(positional_index(docs), benchmark)
     n_hit = F.size("hits").cast("long")

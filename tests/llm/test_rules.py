@@ -34,6 +34,16 @@ def test_contamination(spark, monkeypatch, block):
     assert rows[2].items_sha256 == hashlib.sha256(b"10").hexdigest()
 
 
+@pytest.mark.parametrize("block", [20_000, 1])
+def test_contamination_keeps_rows_with_the_same_id_apart(spark, monkeypatch, block):
+    monkeypatch.setattr(search, "BLOCK_ITEMS", block)
+    items = spark.createDataFrame([(1, "short one"), (2, "other item")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "a short one", "", ""), (1, "a short one", "", ""), (1, "b other item c", "", "")], DOCS)
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r.n_items) for r in search.contamination(docs, items).collect()) == [(1, 3, 2, 1), (1, 3, 2, 1), (1, 4, 2, 1)]
+    assert search.contamination(docs.limit(0), items).count() == 0
+    assert [r.n_hit for r in search.contamination(docs, items.limit(0)).collect()] == [0, 0, 0]
+
+
 def test_proximity_search_finds_words_in_any_order(spark):
     docs = spark.createDataFrame([(1, "blue x whale", "", ""), (2, "whale far far far far blue", "", ""), (3, "whale blue", "", "")], DOCS)
     items = spark.createDataFrame([(1, "whale blue")], "item_id long, text string")
