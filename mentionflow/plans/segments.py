@@ -97,20 +97,19 @@ def write_with_quarantine(raw_lines: DataFrame, path: str) -> None:
 def segment_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Per segment: lines, empty, too short, badly dated, nameless and repeated lines.
 
-    Lines are first grouped by (segment, text), which both counts repeats and
-    evaluates each distinct text once; the per-segment sums follow.
+    Lines are checked where they are read. Only a digest of each text and the
+    outcome are shuffled, which count the repeats within a segment.
     """
-    per_text = lines(spark, base).groupBy("segment", "line").agg(F.count(F.lit(1)).alias("c"))
     f = FF.split_fields("line")
     short = F.size(f) < MIN_FIELDS
-    checks = per_text.select(
-        "segment",
-        "c",
-        (F.col("line") == "").alias("empty"),
-        short.alias("short"),
-        (~short & TM.parse_stamp(FF.field(f, DATE_FIELD)).isNull()).alias("bad_date"),
-        (~short & (FF.field(f, NAMES_FIELD) == "")).alias("empty_name"),
-    )
+    flags = {
+        "empty": F.col("line") == "",
+        "short": short,
+        "bad_date": ~short & TM.parse_stamp(FF.field(f, DATE_FIELD)).isNull(),
+        "empty_name": ~short & (FF.field(f, NAMES_FIELD) == ""),
+    }
+    digests = lines(spark, base).select("segment", F.unhex(F.sha2("line", 256)).alias("text"), *(flag.alias(name) for name, flag in flags.items()))
+    checks = digests.groupBy("segment", "text", *flags).agg(F.count(F.lit(1)).alias("c"))
 
     def total(flag):
         return F.coalesce(F.sum(F.when(F.col(flag), F.col("c"))), F.lit(0)).cast("bigint")

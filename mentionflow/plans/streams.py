@@ -9,6 +9,7 @@ inside the checkpoint root (or under `work`, to resume an earlier run).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -209,32 +210,33 @@ def sliding_window_counts(spark: SparkSession, base: str, work: str | None = Non
 
 
 def _hourly_boards(work: str, k: int, close_hours: int):
+    table = f"{work}/hours"
+    hour = F.coalesce(F.date_format("hour_start", "yyyyMMddHH"), F.lit("none"))
+
+    def last_closed(newest: int) -> str:
+        """The last hour that is closed once event time has come to `newest`, in microseconds."""
+        return f"{dt.datetime(1970, 1, 1) + dt.timedelta(hours=-1 - close_hours, microseconds=newest):%Y%m%d%H}"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        hourly = batch.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "name").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        io.write_version(hourly, f"{work}/partials", batch_id)
-        clock = io.read_previous(spark, f"{work}/clock", batch_id, CLOCK)
-        seen = batch.select(F.max("ts").alias("max_ts")).unionByName(clock).agg(F.max("max_ts").alias("max_ts"))
-        io.write_version(seen, f"{work}/clock", batch_id)
-        now = io.read_version(spark, f"{work}/clock", batch_id, CLOCK).first()[0]
-        if now is None:
+        fresh = batch.groupBy(F.date_trunc("hour", "ts").alias("hour_start"), "name").agg(
+            F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("ts")).alias("newest")
+        ).persist()
+        arrived = dict(fresh.groupBy(hour.alias("hour")).agg(F.max("newest")).collect())
+        before = io.read_note(spark, table, batch_id).get("newest")
+        newest = max((x for x in (before, *arrived.values()) if x is not None), default=None)
+        stored = io.read_partitions(spark, table, HOUR_COUNTS, set(arrived), before=batch_id)
+        totals = fresh.drop("newest").unionByName(stored).groupBy("hour_start", "name").agg(F.sum("n").cast("bigint").alias("n"))
+        io.write_partitions(totals.withColumn("_hour", hour), table, batch_id, "_hour", note={"newest": newest})
+        fresh.unpersist()
+        if newest is None:
             return
-        before = clock.agg(F.max("max_ts")).first()[0]
-        touched = io.read_version(spark, f"{work}/partials", batch_id, HOUR_COUNTS).select("hour_start").distinct()
-        hours = io.read_all_versions(spark, f"{work}/partials", HOUR_COUNTS).where(F.col(io.BATCH) <= batch_id)
-        closes = F.col("hour_start") + F.make_dt_interval(hours=F.lit(1 + close_hours))
+        closed, closed_before = last_closed(newest), "" if before is None else last_closed(before)
         # Hours that closed with this batch, and closed ones for which it brought more mentions.
-        newly = hours.select("hour_start").distinct().where(F.lit(before is None) | (closes > F.lit(before).cast("timestamp")))
-        closed = newly.unionByName(touched).distinct().where(closes <= F.lit(now))
-        parts = io.read_all_versions(spark, f"{work}/partials", HOUR_COUNTS).where(
-            F.col(io.BATCH) <= batch_id
-        )
-        totals = parts.join(closed, "hour_start", "left_semi").groupBy("hour_start", "name").agg(
-            F.sum("n").cast("bigint").alias("n")
+        due = io.read_partitions(
+            spark, table, HOUR_COUNTS, lambda value: value <= closed and (value > closed_before or value in arrived), before=batch_id + 1
         )
-        boards = R.top_k_per_group(totals, ["hour_start"], k, item="name")
+        boards = R.top_k_per_group(due, ["hour_start"], k, item="name")
         io.write_version(boards.select("hour_start", "name", "n", F.col("pos").cast("int")),
                          f"{work}/published", batch_id)
 
@@ -245,16 +247,16 @@ def stream_hourly_top_topics(spark: SparkSession, base: str, work: str | None =
                              close_hours: int = 6, max_files_per_trigger: int | None = None) -> DataFrame:
     """Top ten names of each event-time hour, over the whole stream.
 
-    Every batch appends its hourly counts. An hour's board is published once
-    event time has passed the hour's end by `close_hours`, and published
-    again whenever a later batch brings it more mentions. The result is the
-    board over all batches; late messages are never dropped.
+    Running totals are stored by hour, and a batch rewrites only the hours it
+    has mentions for. An hour's board is published once event time has passed
+    the hour's end by `close_hours`, and published again whenever a later
+    batch brings it more mentions. The result is the board over all batches;
+    late messages are never dropped.
     """
     work = _work(spark, "stream_hourly_top_topics", work)
     m = mention_stream(spark, base, max_files_per_trigger)
     io.run_available(io.foreach_batch(m, _hourly_boards(work, k, close_hours), f"{work}/_checkpoint"))
-    parts = io.read_all_versions(spark, f"{work}/partials", HOUR_COUNTS)
-    totals = parts.groupBy("hour_start", "name").agg(F.sum("n").cast("bigint").alias("n"))
+    totals = io.read_partitions(spark, f"{work}/hours", HOUR_COUNTS)
     return R.top_k_per_group(totals, ["hour_start"], k, item="name").select(
         "hour_start", "name", "n", F.col("pos").cast("int")
     )
