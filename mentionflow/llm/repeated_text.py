@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,11 @@ from mentionflow.llm.words import mix, powers, prefix_sums, small_batches, text_
 from mentionflow.sources.tables import read_table
 
 LENGTH = 200
+#: What a stretch may have of a word that begins before it or ends after it. Longer ones are taken for text without blanks.
+PART_OF_WORD = re.compile(rb"\S{1,40}(?=\s)|")
+#: Up to the end of a sentence or line, with the white space after it.
+SENTENCE = re.compile(rb"(?:[^.!?\r\n]|[.!?](?!\s))*+(?:[.!?]\s*+|[\r\n]\s*+|(?<=.)\Z)", re.DOTALL)
+SHORT = 40
 #: Documents whose anchors one task compares, and contexts that one task sorts.
 RANGE_DOCS = 4000
 SHARD_CONTEXTS = 4000
@@ -194,6 +202,86 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return joined.mapInArrow(remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def inside_word(data: bytes, at: int) -> bool:
+    return 0 < at < len(data) and not data[at - 1 : at].isspace() and not data[at : at + 1].isspace()
+
+
+def repeated_sentences(data: bytes, spans: list[dict], length: int = LENGTH) -> list[tuple[int, int, int]]:
+    """Repeated stretches of a text in whole words, cut into sentences: (hash, start, end).
+
+    Short sentences are hashed with the one before, so that they only equal each other after the same words.
+    """
+    runs: list[list[int]] = []
+    for first, last in sorted((span["first"], span["last"] + length) for span in spans):
+        if runs and first <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], last)
+        else:
+            runs.append([first, last])
+    found = []
+    for start, end in runs:
+        if inside_word(data, start):
+            start += len(PART_OF_WORD.match(data, start, end)[0])
+        if inside_word(data, end):
+            end -= len(PART_OF_WORD.match(data[start:end][::-1])[0])
+        start = end - len(data[start:end].lstrip())
+        while start < end and data[start] & 0xC0 == 0x80:
+            start += 1
+        while end < len(data) and end > start and data[end] & 0xC0 == 0x80:
+            end -= 1
+        before = b""
+        for sentence in filter(None, SENTENCE.findall(data[start:end])):
+            words = sentence.strip()
+            found.append((xxhash.xxh3_64_intdigest(words if len(words) >= SHORT else before + b" " + words) - (1 << 63), start, start + len(sentence)))
+            before, start = words, start + len(sentence)
+    return found
+
+
+def keep_first_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents, without stretches of text that were in an earlier place of the corpus.
+
+    Repeated stretches are those of `remove_repeated_text`, but in whole words, and of their equal
+    sentences the one in the document with the smallest id stays. So no sentence leaves the corpus,
+    but documents do of which nothing is left. All columns are kept; rows with the same id should have
+    the same text.
+    """
+    spans = repeated_starts(docs, length).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
+    spans = stored(spans, "spans")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, places in zip(batch.column("_doc"), batch.column("text"), batch.column("_spans")):
+                columns = zip(*repeated_sentences((text.as_py() or "").encode(), places.as_py(), length))
+                hashes, starts, ends = (pa.array(x, pa.int64()) for x in (list(columns) or [()] * 3))
+                yield pa.RecordBatch.from_arrays([hashes, pa.array([doc.as_py()] * len(hashes), pa.int64()), starts, ends], ["hash", "_doc", "start", "end"])
+
+    same = F.col("doc_id").cast("long") == F.col("_doc")
+    texts = docs.select("doc_id", "text").join(spans, same).select("_doc", "text", "_spans")
+    lines = stored(texts.mapInArrow(cut, "hash long, _doc long, start long, end long").distinct(), "lines")
+    first = lines.groupBy("hash").agg(F.min(F.struct("_doc", "start")).alias("at")).select("at.*")
+    kept = first.groupBy("_doc").agg(F.collect_set("start").alias("_kept"))
+    places = lines.groupBy("_doc").agg(F.collect_list(F.struct("start", "end")).alias("_lines")).join(kept, "_doc", "left")
+    places = places.select("_doc", F.expr("array_sort(filter(_lines, x -> not coalesce(array_contains(_kept, x.start), false)))").alias("_lines"))
+    places = stored(places.where("size(_lines) > 0"), "places")
+
+    @F.pandas_udf("string")
+    def shorten(texts: pd.Series, gone: pd.Series) -> pd.Series:
+        def rest(text: str, places: list[dict]) -> str:
+            data, at, out = text.encode(), 0, []
+            for place in places:
+                out.append(data[at : place["start"]])
+                at = place["end"]
+            return b"".join([*out, data[at:]]).decode()
+
+        return pd.Series([text if places is None else rest(text, places) for text, places in zip(texts, gone)], dtype=object)
+
+    shorten = shorten.asNondeterministic()  # runs once, although a filter follows
+    others = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(F.col("doc_id").cast("long").alias("_key"), F.struct(*others).alias("_row")).join(places, F.col("_key") == F.col("_doc"), "left")
+    text = F.when(F.col("_lines").isNull(), F.col("_row.text")).otherwise(shorten("_row.text", "_lines")).alias("text")
+    rest = rows.select(F.col("_lines").isNotNull().alias("_cut"), *(text if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))
+    return rest.where(~F.col("_cut") | F.col("text").rlike(r"\S")).select(docs.columns)
+
+
 def find_repeated_text(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document is repeated text, with a digest of what remains."""
     found = remove_repeated_text(read_table(spark, base, "documents"))

@@ -89,3 +89,21 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_copies(none).count() == 0
     assert repeated_text.remove_repeated_text(none).count() == 0
+
+
+def test_one_copy_of_repeated_text_stays(spark):
+    """All texts are made up for the test."""
+    sentences = [f"Sentence {k} says é and {'so on ' * 5}{k}." for k in range(9)]
+    passage = " ".join(sentences)
+    texts = {
+        1: f"First there {passage} Then more", 2: f"Second here {passage} Then less", 3: passage, 4: f"Own start\n{passage}\nYes.\nown end", 5: f"More\n{passage}\nYes.\nfive",
+        6: None, 7: "", 8: "x" * 500, 9: "y" + "x" * 500 + "z", 10: "Yes.",
+    }
+    docs = spark.createDataFrame([(k, t, "a", k) for k, t in texts.items()], "doc_id long, text string, _lines string, start int")
+    left = {r.doc_id: r for r in repeated_text.keep_first_copies(docs).collect()}
+    assert left[1].text == texts[1] and left[5].text.split() == ["More", "five"] and 3 not in left
+    assert [sum(sentence in (r.text or "") for r in left.values()) for sentence in sentences[1:]] == [1] * 8
+    assert left[2].text.startswith("Second here") and left[2].text.endswith("less") and left[4].text.split() == "Own start Yes. own end".split()
+    assert [left[k].text for k in (6, 7, 8, 10)] == [None, "", "x" * 500, "Yes."]
+    assert all(r._lines == "a" and r.start == k for k, r in left.items())
+    assert repeated_text.keep_first_copies(docs.limit(0)).count() == 0
