@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from mentionflow.llm.contamination import contamination
 from mentionflow.llm.encoding import default_tokenizer
 from mentionflow.llm.near_copies import near_copies
 from mentionflow.llm.packing import packed_digests
 from mentionflow.llm.quality import quality_scores
-from mentionflow.llm.repeated_text import remove_repeated_text
+from mentionflow.llm.repeated_text import keep_first_copies
 from mentionflow.llm.storage import stored
 from mentionflow.sources.tables import read_table
 
@@ -43,22 +41,15 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return docs.join(firsts.select("doc_id"), "doc_id", "left_semi")
 
 
-@F.pandas_udf(StringType())
-def readable(kept: pd.Series) -> pd.Series:
-    """Bytes as text, without parts of characters."""
-    return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
-
-
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents without stretches of text that others repeat; those of which nothing remains go.
+    """Documents without stretches of text that stay elsewhere; those of which nothing remains go.
 
-    A character cut in two is dropped, and `n_chars`, if there is such a column, is counted anew.
+    `n_chars`, if there is such a column, is counted anew.
     """
-    left = remove_repeated_text(docs).select("doc_id", F.col("n_removed").alias("_removed"), readable("kept").alias("_kept"))
-    rest = docs.join(left, "doc_id").where("_removed = 0 or length(_kept) > 0")
-    text = F.when(F.col("_removed") > 0, F.col("_kept")).otherwise(F.col("text"))
-    columns = {"text": text} | ({"n_chars": F.when(F.col("_removed") > 0, F.length("_kept")).otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {})
-    return rest.withColumns(columns).select(docs.columns)
+    rest = keep_first_copies(docs)
+    if "n_chars" in docs.columns:
+        rest = rest.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), F.col("n_chars")))
+    return rest
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
