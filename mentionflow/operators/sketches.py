@@ -35,11 +35,10 @@ def _summarise(capacity: int):
             if len(counters) > capacity:
                 cut = sorted(counters.values(), reverse=True)[capacity]
                 counters = {k: v - cut for k, v in counters.items() if v > cut}
-        items = list(counters)
+        # The last row holds the number of rows, so that the frame has strings or nulls even without counters.
         yield pd.DataFrame(
-            {"item": items, "est": [counters[k] for k in items], "seen": [0] * len(items)}
+            {"item": [*counters, None], "est": [*counters.values(), 0], "seen": [0] * len(counters) + [seen]}
         )
-        yield pd.DataFrame({"item": [None], "est": [0], "seen": [seen]})
 
     return summarise
 

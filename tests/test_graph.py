@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
+from mentionflow.operators.sketches import heavy_hitters
 from mentionflow.plans import graph
 from tests.conftest import data_root
 
@@ -91,6 +92,15 @@ def test_heavy_hitters_report_the_band(spark):
         assert counts[t] <= est <= counts[t] + 0.001 * total
 
 
+def test_heavy_hitters_with_tasks_that_keep_no_counter(spark):
+    schema = "part int, topic string"
+    rows = [(0, "often")] * 60 + [(1, f"once {k}") for k in range(40)]
+    parts = [spark.createDataFrame([r for r in rows if r[0] == p], schema).coalesce(1) for p in (0, 1, 2)]
+    split = parts[0].unionAll(parts[1]).unionAll(parts[2])
+    assert [tuple(r) for r in heavy_hitters(split, "topic", 0.5, error_share=0.1).collect()] == [("often", 60)]
+    assert heavy_hitters(parts[2], "topic", 0.5).count() == 0
+
+
 def _brute_top_pairs(rows, k):
     counts = Counter()
     for day, topics in rows:
