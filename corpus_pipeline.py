@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mentionflow.llm.contamination import contamination
 from mentionflow.llm.encoding import default_tokenizer
 from mentionflow.llm.near_copies import near_copies
-from mentionflow.llm.packing import packed_digests
+from mentionflow.llm.packing import training_sequences
 from mentionflow.llm.quality import quality_scores
 from mentionflow.llm.repeated_text import keep_first_copies
 from mentionflow.llm.storage import stored
@@ -59,8 +59,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Places of all documents' tokens in training sequences."""
-    return packed_digests(docs, default_tokenizer())
+    """Training sequences: token ids of all documents, with their places in the sequences."""
+    return training_sequences(docs, default_tokenizer())
 
 
 STAGES = [

@@ -156,6 +156,15 @@ def packed_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     return pack(pieces)
 
 
+def training_sequences(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Pack documents and return each piece with its token ids (`ids`, little-endian unsigned 32-bit) and their CRC-32.
+
+    Rows of a sequence follow one another by offset, in one partition: their `ids` joined are the sequence.
+    """
+    pieces = token_pieces(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+
+
 def pack_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents in as few training sequences of 2,048 tokens as minimum bin slack finds."""
     return packed_digests(read_table(spark, base, "documents"), default_tokenizer())
