@@ -1,4 +1,4 @@
-"""Quality rules: figures of each text, and lines that many documents of a host repeat."""
+"""Quality rules: figures of each text, and removal of lines that many documents of a host repeat."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from mentionflow.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\f\r"
-#: A line is boilerplate in a host once more than this many different texts of the host have it ...
-LINE_TEXTS = 20
+#: A line is boilerplate in a host once more than this many documents of the host have it ...
+LINE_DOCUMENTS = 20
 #: ... and a document that keeps less than this share of its word characters is depleted.
 LEAST_KEPT = 0.5
 
@@ -67,16 +67,17 @@ def repeated_window_words(words: Column) -> Column:
     return counted.cast("long")
 
 
-def text_figures(docs: DataFrame) -> DataFrame:
+def text_figures(docs: DataFrame, *keep: str) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed) of whole texts.
 
-    A null text has no words. `n_dup_lines` counts lines with a word that equal an earlier line.
+    `keep` names further columns to carry along. A null text has no words. `n_dup_lines` counts lines
+    with a word that equal an earlier line.
     Texts of under 50 words, or of which over half the words lie in repeated windows, fail.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.length(F.translate(line, BLANKS, "")) > 0)
     figures = docs.select(
-        "doc_id",
+        "doc_id", *keep,
         with_value(words_of(text), lambda words: F.struct(F.size(words).cast("long").alias("n_words"), repeated_window_words(words).alias("n_repeat_words"))).alias("words"),
         F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -85,39 +86,60 @@ def text_figures(docs: DataFrame) -> DataFrame:
     return figures.select(
         "doc_id", "words.n_words", "word_chars", "n_symbols", "n_dup_lines", "words.n_repeat_words",
         ((F.col("words.n_words") < 50) | (100 * F.col("words.n_repeat_words") > 50 * F.col("words.n_words"))).alias("base_failed"),
+        *keep,
     )
 
 
-def removed_characters(docs: DataFrame, most_texts: int = LINE_TEXTS) -> DataFrame:
-    """(doc_id, removed_chars): word characters of each document in lines that its host repeats too often.
+def with_version(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, source, version): `version` tells apart different texts and sources under one id."""
+    return docs.select("doc_id", "text", "source", F.xxhash64(F.struct("text", "source"), F.col("text").isNull()).alias("version"))
 
-    Lines are compared without case and white space. A host is the `source` of a
-    document; null is a host of its own. Copies of a text count once, so that being copied does not
-    turn an article into boilerplate. Documents without such lines are left out.
+
+def marked_lines(docs: DataFrame, most_documents: int = LINE_DOCUMENTS) -> DataFrame:
+    """(doc_id, version, at, line, chars, frequent): every line of all texts, and whether its host repeats it too often.
+
+    That is so if more than `most_documents` distinct documents of the host have the line, compared without
+    case and white space. A host is the `source` of a document; null is a host of its own. Lines without a
+    word are never frequent. `chars` counts word characters.
     """
-    plain = F.translate(F.lower("text"), BLANKS.replace("\n", ""), "")
-    lines = docs.select("doc_id", "source", F.xxhash64("text").alias("whole"), F.explode(F.split(plain, "\n", -1)).alias("line")).where("line <> ''").select(
-        "doc_id", "whole", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), "line").alias("line"), F.length("line").alias("chars")
+    lines = docs.select("doc_id", "source", "version", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("at", "line"))
+    lines = lines.withColumn("plain", F.translate("line", BLANKS, ""))
+    host_line = F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), F.lower("plain"))
+    # Lines without a word get keys of their own, so that they don't all meet in one task.
+    key = F.when(F.col("plain") != "", host_line).otherwise(F.xxhash64("doc_id", "version", "at"))
+    lines = lines.select("doc_id", "version", "at", "line", F.length("plain").alias("chars"), key.alias("key"))
+    frequent = (
+        lines.where("chars > 0").groupBy("key", "doc_id").agg(F.lit(1).alias("one"))
+        .groupBy("key").count().where(F.col("count") > most_documents).select("key", F.lit(True).alias("found"))
     )
-    texts = lines.groupBy("line", "whole").agg(F.lit(1).alias("one")).groupBy("line").count()
-    return (
-        lines.join(texts.where(F.col("count") > most_texts), "line", "left_semi")
-        .groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
+    return lines.join(frequent, "key", "left").select(
+        "doc_id", "version", "at", "line", "chars", ((F.col("chars") > 0) & F.col("found").isNotNull()).alias("frequent")
     )
 
 
+def remove_frequent_lines(docs: DataFrame, most_documents: int = LINE_DOCUMENTS) -> DataFrame:
+    """(doc_id, text): all texts without the lines that their host repeats too often.
+
+    A null text becomes empty, and so does one of which no line is left. Rows that are equal in id, text and source become one.
+    """
+    left = F.collect_set(F.when(~F.col("frequent"), F.struct("at", "line")))
+    texts = marked_lines(with_version(docs), most_documents).groupBy("doc_id", "version").agg(F.array_sort(left).alias("left"))
+    return texts.select("doc_id", F.array_join("left.line", "\n").alias("text"))
+
+
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """Figures of every document and whether it is kept.
 
     Kept are documents that pass the figures' own rule and still have at least half of their word
     characters once the lines that their host repeats too often are removed. Takes doc_id, text and source.
     """
-    docs = docs.select("doc_id", "text", "source")
-    left = F.col("word_chars") - F.coalesce("removed_chars", F.lit(0))
+    docs = with_version(docs)
+    left = F.sum(F.when(~F.col("frequent"), F.col("chars")).otherwise(0))
+    enough = marked_lines(docs).groupBy("doc_id", "version").agg((left >= LEAST_KEPT * F.sum("chars")).alias("enough"))
     return (
-        text_figures(docs).join(removed_characters(docs), "doc_id", "left")
-        .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_KEPT * F.col("word_chars")))
-        .drop("removed_chars")
+        text_figures(docs, "version").join(enough, ["doc_id", "version"], "left")
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce("enough", F.lit(True)))
+        .drop("version", "enough")
     )
 
 

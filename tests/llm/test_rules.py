@@ -12,7 +12,7 @@ import pytest
 import corpus_pipeline
 from mentionflow.llm import contamination as search
 from mentionflow.llm.cross_entropy import PRIOR, cross_entropy_difference
-from mentionflow.llm.line_frequency import apply_quality_rules
+from mentionflow.llm.line_frequency import apply_quality_rules, remove_frequent_lines
 from mentionflow.llm.page_text import extract_text, labelled_tree, main_text, page_blocks
 from mentionflow.llm.quality import quality_scores
 from mentionflow.llm.warc import read_archives, write_archives
@@ -76,7 +76,20 @@ def test_lines_of_many_texts_deplete_documents_but_copies_do_not(spark):
     shared = "\n".join(PROSE[:3])
     rows = [(i, f"{shared}\nown{i}", "big", "") for i in range(25)] + [(100 + i, PROSE[9], "copies", "") for i in range(25)]
     kept = {r.doc_id: r.kept for r in apply_quality_rules(spark.createDataFrame(rows, DOCS)).collect()}
-    assert not any(kept[i] for i in range(25)) and all(kept[100 + i] for i in range(25))
+    assert not any(kept[i] for i in range(25)) and not any(kept[100 + i] for i in range(25))
+
+
+def test_frequent_lines_are_removed_from_texts_by_documents_of_a_host(spark):
+    rows = [(i, f"Menu | Login\n\nown {i}\n MENU |login ", "a", "") for i in range(21)] + [(100 + i, "Menu | Login\nrest", "b", "") for i in range(20)]
+    rows += [(200 + i, PROSE[9], None, "") for i in range(21)] + [(300 + i, PROSE[9], "", "") for i in range(20)] + [(400, None, "a", ""), (0, "Menu | Login", "a", "")]
+    docs = spark.createDataFrame(rows + rows[:3] + rows[-22:-2] * 2, DOCS)
+    texts = sorted((r.doc_id, r.text) for r in remove_frequent_lines(docs).collect())
+    assert texts == sorted(
+        [(i, f"\nown {i}") for i in range(21)] + [(100 + i, "Menu | Login\nrest") for i in range(20)]
+        + [(200 + i, "") for i in range(21)] + [(300 + i, PROSE[9]) for i in range(20)] + [(400, ""), (0, "")]
+    )
+    kept = {(r.doc_id, r.kept) for r in apply_quality_rules(docs).collect() if 200 <= r.doc_id < 400}
+    assert kept == {(200 + i, False) for i in range(21)} | {(300 + i, True) for i in range(20)}
 
 
 def test_held_out_quality(spark, sf001):
