@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from mentionflow.llm.storage import stored
 from mentionflow.llm.words import BLANKS, mix, small_batches, split_words, text_bytes
+from mentionflow.operators.selection import kth_smallest
 from mentionflow.sources.tables import read_table
 
-#: Labelled documents that a fit takes at most; more hardly change so few weights.
-FIT_ROWS = 50_000
-PAIRS = 50_000
+#: Strengths are compared between this many bins; within one, the mean counts.
+BINS = 64
+#: The weight of the squared weights beside the mean loss of the pairs.
+PENALTY = 1e-3
 #: The score at which a document counts as good.
 CUT = 0.3
 
@@ -80,40 +83,106 @@ class Ranking:
     weights: np.ndarray
     cut: float
 
-    def strength(self, features: np.ndarray) -> np.ndarray:
+    def inputs(self, features: np.ndarray) -> np.ndarray:
         z = np.clip((features - self.centre) / self.spread, -6, 6)
-        return np.hstack([z, z * z]) @ self.weights
+        return np.hstack([z, z * z])
+
+    def strength(self, features: np.ndarray) -> np.ndarray:
+        return self.inputs(features) @ self.weights
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; the learnt cut becomes CUT."""
         return 1 / (1 + np.exp(-np.clip(self.strength(features) - self.cut + np.log(CUT / (1 - CUT)), -500, 500)))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, steps: int = 300) -> Ranking:
-    """Learn strengths from pairs of a good and a bad document.
+def feature_rows(batch: pa.RecordBatch) -> np.ndarray:
+    return np.asarray(batch.column("features").flatten()).reshape(-1, len(FEATURES))
+
+
+def total(labelled: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of `measure(features, good)` over all batches of labelled documents, added up on the executors."""
+    nothing = measure(np.zeros((0, len(FEATURES))), np.zeros(0, int))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = nothing.copy()
+        for batch in batches:
+            out += measure(feature_rows(batch), np.asarray(batch.column("quality")).astype(int))
+        yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], ["sums"])
+
+    sums = labelled.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums).reshape(nothing.shape))
+    return sums.treeAggregate(nothing, np.add, np.add)
+
+
+def class_sums(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """For bad and for good documents: their number, and the sums of their features and of the squares."""
+    values = np.hstack([np.ones((len(good), 1)), features, features**2])
+    return np.array([values[good == k].sum(0) for k in (0, 1)])
+
+
+def bin_sums(ranking: Ranking, middle: float, features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """For bad and good documents of each bin of strengths: the sums of products of their inputs, a constant 1 among them."""
+    x = np.hstack([np.ones((len(good), 1)), ranking.inputs(features)])
+    place = np.minimum((np.tanh((x[:, 1:] @ ranking.weights - middle) / 8) + 1) / 2 * BINS, BINS - 1).astype(int) + BINS * good
+    out = np.zeros((2 * BINS, x.shape[1], x.shape[1]))
+    for k in np.unique(place):
+        part = x[place == k]
+        out[k] = part.T @ part
+    return out
+
 
-    The chance that one is preferred is logistic in the difference of strengths. The cut is the
-    quantile of the strengths below which as many documents lie as are labelled bad. With labels of
-    one kind only, every document is scored alike, on that kind's side of the cut.
+def pair_loss(sums: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Mean loss over all pairs of a good and a bad document, with its slope and curvature in the weights."""
+    worse, better = (part[part[:, 0, 0] > 0] for part in (sums[:BINS], sums[BINS:]))
+    n, m = better[:, 0, 0], worse[:, 0, 0]
+    x, y = better[:, 0, 1:], worse[:, 0, 1:]
+    gap = (x @ weights / n)[:, None] - (y @ weights / m)[None, :]
+    pairs = n.sum() * m.sum()
+    miss = np.exp(-np.logaddexp(0, gap))
+    bend = miss * (1 - miss)
+    loss = n @ np.logaddexp(0, -gap) @ m / pairs + PENALTY / 2 * weights @ weights
+    slope = ((miss.T @ n) @ y - (miss @ m) @ x) / pairs + PENALTY * weights
+    cross = x.T @ bend @ y
+    squares = np.tensordot(bend @ m, better[:, 1:, 1:], 1) + np.tensordot(n @ bend, worse[:, 1:, 1:], 1)
+    return loss, slope, (squares - cross - cross.T) / pairs + PENALTY * np.eye(len(weights))
+
+
+def fit_ranking(labelled: DataFrame, rounds: int = 40) -> Ranking:
+    """Learn strengths from all pairs of a good and a bad document among `labelled` (features, quality).
+
+    The chance that one is preferred is logistic in the difference of strengths. Newton's method finds the
+    weights; each round reads all documents once, and only sums reach the driver. The cut lies where as many
+    documents are below it as are labelled bad. With labels of one kind only, every document is scored
+    alike, on that kind's side of the cut.
     """
-    centre, spread = features.mean(0) if len(features) else np.zeros(features.shape[1]), np.ones(features.shape[1])
-    if len(features):
-        spread = np.maximum(features.std(0), 1e-6)
-    flat = Ranking(centre, spread, np.zeros(2 * features.shape[1]), 0.0)
-    better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    if not len(better) or not len(worse):
-        return Ranking(centre, spread, flat.weights, 1.0 if len(worse) else -1.0)
-    random = np.random.default_rng(7)
-    z = np.clip((features - centre) / spread, -6, 6)
-    x = np.hstack([z, z * z])
-    gap = x[random.choice(better, pairs)] - x[random.choice(worse, pairs)]
-    weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    for _ in range(steps):
-        push = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-        speed = 0.9 * speed + push @ gap / pairs - 1e-3 * weights
-        weights = weights + 0.1 * speed
-    ranking = Ranking(centre, spread, weights, 0.0)
-    return Ranking(centre, spread, weights, float(np.quantile(ranking.strength(features), len(worse) / len(good))))
+    sums = total(labelled, class_sums)
+    (worse, better), width = sums[:, 0], len(FEATURES)
+    mean, squares = np.split(sums[:, 1:].sum(0) / max(worse + better, 1), 2)
+    spread = np.maximum(np.sqrt(np.maximum(squares - mean**2, 0)), 1e-6)
+    weights = np.zeros(2 * width)
+    if not worse or not better:
+        return Ranking(mean, spread, weights, 1.0 if worse else -1.0)
+    step, lowest, centre = np.zeros(2 * width), np.inf, np.zeros(2 * width)
+    for _ in range(rounds):
+        trial = Ranking(mean, spread, weights + step, 0.0)
+        sums = total(labelled, partial(bin_sums, trial, float(centre @ trial.weights)))
+        centre = sums[:, 0, 1:].sum(0) / (worse + better)
+        loss, slope, curvature = pair_loss(sums, trial.weights)
+        if loss > lowest + 1e-4:
+            step = step / 2
+            continue
+        weights, lowest = trial.weights, loss
+        step = -np.linalg.solve(curvature, slope)
+        if -slope @ step < 1e-7:
+            break
+    ranking = Ranking(mean, spread, weights, 0.0)
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(ranking.strength(feature_rows(batch)))], ["strength"])
+
+    ordered = labelled.mapInArrow(strengths, "strength double")
+    cut = np.mean([kth_smallest(ordered, "strength", int(worse) + k) for k in (0, 1)])
+    return Ranking(mean, spread, weights, float(cut))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -134,14 +203,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     described = stored(docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, features array<double>"), "features")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     known = labels.select("doc_id", "quality").dropna().where(~held_out)
-    sample = known.join(described, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(FIT_ROWS).select("features", "quality").toArrow()
-    features = np.array(sample["features"].to_pylist(), float).reshape(-1, len(FEATURES))
-    ranking = fit_ranking(features, sample["quality"].to_numpy())
+    labelled = known.where("quality in (0, 1)").join(described, "doc_id").select("features", F.col("quality").cast("int").alias("quality"))
+    ranking = fit_ranking(stored(labelled, "labelled-features"))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.asarray(batch.column("features").flatten()).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ranking.score(values))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ranking.score(feature_rows(batch)))], ["doc_id", "score"])
 
     scored = described.mapInArrow(rate, f"doc_id {kind}, score double")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))

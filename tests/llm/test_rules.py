@@ -7,6 +7,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -14,7 +15,7 @@ from mentionflow.llm import contamination as search
 from mentionflow.llm.cross_entropy import PRIOR, cross_entropy_difference
 from mentionflow.llm.line_frequency import apply_quality_rules, remove_frequent_lines
 from mentionflow.llm.page_text import extract_text, labelled_tree, main_text, page_blocks
-from mentionflow.llm.quality import quality_scores
+from mentionflow.llm.quality import quality_scores, text_features
 from mentionflow.llm.warc import read_archives, write_archives
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -98,6 +99,29 @@ def test_held_out_quality(spark, sf001):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.95
 
 
+def test_scores_follow_from_all_pairs_of_labelled_documents(spark):
+    """Against the same model fitted to every single pair. The texts are made up for the test."""
+    rng = np.random.default_rng(3)
+    good = {i: int(rng.random() < 0.6) for i in range(150)}
+    texts = {i: " ".join(f"w{k}" for k in rng.integers(0, 40 + 20 * good[i], 50)) + "#" * int(rng.integers(0, 12 - 5 * good[i])) for i in good}
+    docs = spark.createDataFrame([(i, text, "", "") for i, text in texts.items()], DOCS).repartition(3)
+    rows = {r.doc_id: r for r in quality_scores(docs, spark.createDataFrame(list(good.items()), "doc_id long, quality int")).collect()}
+    learnt = [i for i in good if not rows[i].held_out]
+    features, kind = text_features(pa.array([texts[i] for i in learnt])), np.array([good[i] for i in learnt])
+    z = np.clip((features - features.mean(0)) / np.maximum(features.std(0), 1e-6), -6, 6)
+    x = np.hstack([z, z * z])
+    gaps, weights = (x[kind == 1][:, None] - x[kind == 0][None, :]).reshape(-1, x.shape[1]), np.zeros(x.shape[1])
+    for _ in range(30):
+        miss = 1 / (1 + np.exp(gaps @ weights))
+        curvature = (gaps * (miss * (1 - miss))[:, None]).T @ gaps / len(gaps) + 1e-3 * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, miss @ gaps / len(gaps) - 1e-3 * weights)
+    strengths = x @ weights
+    cut = np.sort(strengths)[(kind == 0).sum() - 1 :][:2].mean()
+    expected = 1 / (1 + np.exp(-(strengths - cut + np.log(3 / 7))))
+    assert np.abs(expected - [rows[i].score for i in learnt]).max() < 0.02
+    assert sum(rows[i].predicted == 0 for i in learnt) == (kind == 0).sum()
+
+
 def test_scores_without_labels_or_documents(spark):
     docs, labels = spark.createDataFrame([(1, None, "", ""), (2, "fine text", "", "")], DOCS), spark.createDataFrame([], "doc_id long, quality int")
     assert [r.predicted for r in quality_scores(docs, labels).collect()] == [1, 1]
