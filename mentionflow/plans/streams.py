merge_records: store the first batch in one pass, without a cached copy

Symptom: every batch is cached whole and read twice, to find the days it touches and then to merge it, even if nothing is stored yet.
Evidence: with 303,000 records in one batch, a stage only filled the cache (5 s of JVM CPU time) and the merge read it again (2 s); the plan had 3 exchanges and 2 scans of the cache, and an executor took up to 1,729 MB.
Fix: days are looked up, and the batch cached for that, only if a table is already stored. Later batches work as before.
Effect: at 1 GB of input CPU 525 -> 416 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 1.78 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 2076 -> 1468 s, shuffle 19.29 -> 19.29 GB, spill 0.00 -> 0.00 GB, read 35.99 -> 10.79 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 470 -> 418 s, shuffle 3.20 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 1.78 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -411,10 +411,11 @@ def _id_day(record_id: str = "gkgrecordid"):
 def _merge_by_id(work: str, schema: str):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.select(*RECORD_COLUMNS).persist()
-        days = _touched(fresh.select(_id_day().alias("_day")), "_day")
-        previous = io.read_partitions(spark, f"{work}/table", schema, days, before=batch_id)
-        rows = fresh.unionByName(previous)
+        rows = fresh = batch.select(*RECORD_COLUMNS)
+        # The first batch, often by far the largest, has nothing to be merged with and is read only once.
+        if io.newest_version(spark, f"{work}/table", before=batch_id) is not None:
+            days = _touched(fresh.persist().select(_id_day().alias("_day")), "_day")
+            rows = fresh.unionByName(io.read_partitions(spark, f"{work}/table", schema, days, before=batch_id))
         # The largest whole row per id: associative, so any batching gives the same table.
         chosen = rows.groupBy("gkgrecordid").agg(F.max(F.struct(*RECORD_COLUMNS)).alias("_r")).select("_r.*")
         io.write_partitions(chosen.withColumn("_day", _id_day()), f"{work}/table", batch_id, "_day")

@@ -235,6 +235,25 @@ def test_upserts_are_the_same_for_any_batching_and_retries(spark, folder):
     assert rows_of_spark(counts) == rows_of_duck(duck(base), daily.DAILY_TOPIC_COUNTS_SQL)
 
 
+def test_first_batch_is_stored_without_looking_for_days(spark, monkeypatch):
+    def batch(*rows):
+        known = spark.createDataFrame(rows, "gkgrecordid string, all_names string")
+        return known.select(*[F.col(c) if c in known.columns else F.lit(None).cast("string").alias(c) for c in RECORD_COLUMNS])
+
+    looked, touched = [], streams._touched
+    monkeypatch.setattr(streams, "_touched", lambda frame, part: looked.append(touched(frame, part)) or looked[-1])
+    work, schema = new_work_dir(spark, "first_batch"), ", ".join(f"{c} string" for c in RECORD_COLUMNS)
+    merge = streams._merge_by_id(work, schema)
+    first = batch(("20231002-1", None), ("20231002-1", "A"), ("20231003-1", "B"), ("", "C"), ("", "C"))
+    merge(first, 0)
+    merge(first, 0)
+    assert looked == []
+    merge(batch(("20231002-1", "Z"), ("20231002-2", None), ("x", "D")), 1)
+    assert looked == [{"20231002", "other"}]
+    table = {(r.gkgrecordid, r.all_names) for r in io.read_partitions(spark, f"{work}/table", schema).collect()}
+    assert table == {("20231002-1", "Z"), ("20231002-2", None), ("20231003-1", "B"), ("", "C"), ("x", "D")}
+
+
 def test_last_record_key_falls_back_on_an_empty_stream(spark, tmp_path):
     base = os.path.join(data_root(), "sf0.001")
     empty = spark.read.parquet(os.path.join(base, "feed_messages.parquet")).limit(0)
